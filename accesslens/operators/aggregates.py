@@ -348,7 +348,8 @@ SELECT requests, successes,
        errors,
        CASE WHEN requests > 0 THEN {_pct_sql('errors', 'requests', 1)} END AS error_pct,
        total_bytes,
-       CAST(floor(total_bytes / requests) AS BIGINT) AS bytes_per_request
+       CASE WHEN requests > 0 THEN CAST(floor(total_bytes / requests) AS BIGINT) END
+         AS bytes_per_request
 FROM (SELECT {_N} AS requests, {_OK} AS successes, {_ERR} AS errors, {_SUM} AS total_bytes
       FROM clean_log)
 """
@@ -414,3 +415,14 @@ SELECT {_N} AS requests, CAST(count(DISTINCT host) AS BIGINT) AS distinct_hosts,
        CAST(count(DISTINCT url) AS BIGINT) AS distinct_urls
 FROM clean_log
 """
+
+# Requests per hour in New York wall-clock time, over a view named access_log.
+TRAFFIC_BY_LOCAL_HOUR_SQL = r"""
+SELECT CAST(hour(timezone('America/New_York', to_timestamp(secs))) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS requests
+FROM (SELECT CASE WHEN s BETWEEN -62135596800 AND 253402300799 THEN s END AS secs
+      FROM (SELECT TRY_CAST(regexp_extract(time, '^ *([+-]?[0-9]+)([.][0-9]*)? *$', 1) AS BIGINT) AS s
+            FROM access_log
+            WHERE host IS NOT NULL AND url IS NOT NULL AND response IS NOT NULL))
+GROUP BY 1
+"""

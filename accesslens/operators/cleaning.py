@@ -169,7 +169,7 @@ REJECTED_ROWS_SQL = r"""
 SELECT _c0, host, time, method, url, response, bytes,
        list_filter([CASE WHEN host IS NULL THEN 'host' END,
                     CASE WHEN url IS NULL THEN 'url' END,
-                    CASE WHEN response IS NULL THEN 'response' END], x -> x IS NOT NULL) AS missing
+                    CASE WHEN response IS NULL THEN 'response' END], lambda x: x IS NOT NULL) AS missing
 FROM access_log
 WHERE host IS NULL OR url IS NULL OR response IS NULL
 """

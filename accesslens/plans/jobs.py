@@ -322,3 +322,19 @@ def incremental_table_load(spark: SparkSession, warehouse: str) -> DataFrame:
     catalog.load_batch_once(archive(spark, warehouse), name, "archive_requests")
     catalog.load_batch_once(clean(spark, warehouse), name, f"access_log-{_key(warehouse)}")
     return catalog.request_table(spark, name)
+
+
+def over_warehouse_views(sql: str) -> str:
+    """Prefix a standard SQL statement with the derived log views it may read.
+
+    The statement may read ``clean_log`` (the clean rows of ``access_log``),
+    ``request_table`` (``archive_requests``) and ``reloaded_export`` (the
+    typed ``cleaned_export``), defined here over the warehouse tables.
+    """
+    from accesslens.operators.cleaning import CLEAN_LOG_SQL, RELOAD_CLEAN_LOG_SQL
+
+    return (
+        f"WITH clean_log AS ({CLEAN_LOG_SQL}),\n"
+        f"request_table AS (SELECT * FROM archive_requests),\n"
+        f"reloaded_export AS ({RELOAD_CLEAN_LOG_SQL})\n{sql}"
+    )

@@ -123,3 +123,54 @@ FROM (SELECT datetime, response, bytes FROM request_table
       UNION ALL SELECT datetime, response, bytes FROM reloaded_export)
 GROUP BY 1
 """
+
+
+def _summary_sql(parts, label: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {label}, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(coalesce(sum({col}), 0) AS BIGINT) AS total FROM ({sql}) AS r"
+        for name, sql, col in parts
+    )
+
+
+def _over(sql: str, view: str) -> str:
+    return sql.replace("FROM clean_log", f"FROM {view}")
+
+
+# Standard SQL statement of traffic_reports_summary over a view named
+# reloaded_export.
+TRAFFIC_REPORTS_SQL = _summary_sql(
+    [
+        ("top_urls", _over(topk.TOP_URLS_SQL, "reloaded_export"), "requests"),
+        ("top_hosts", _over(topk.TOP_HOSTS_SQL, "reloaded_export"), "requests"),
+        ("status_distribution", _over(agg.STATUS_DISTRIBUTION_SQL, "reloaded_export"), "requests"),
+        ("traffic_by_hour", _over(agg.TRAFFIC_BY_HOUR_SQL, "reloaded_export"), "requests"),
+        ("traffic_by_weekday", _over(agg.TRAFFIC_BY_WEEKDAY_SQL, "reloaded_export"), "requests"),
+        ("method_distribution", _over(agg.METHOD_DISTRIBUTION_SQL, "reloaded_export"), "requests"),
+        (
+            "top_urls_by_avg_bytes",
+            _over(topk.TOP_URLS_BY_AVG_BYTES_SQL, "reloaded_export"),
+            "requests",
+        ),
+        (
+            "bytes_by_resource_type",
+            _over(agg.BYTES_BY_RESOURCE_TYPE_SQL, "reloaded_export"),
+            "requests",
+        ),
+        ("top_error_hosts", _over(topk.TOP_ERROR_HOSTS_SQL, "reloaded_export"), "errors"),
+        ("traffic_summary", _over(agg.TRAFFIC_SUMMARY_SQL, "reloaded_export"), "requests"),
+    ],
+    "report",
+)
+
+# Standard SQL statement of sql_reports_summary over a view named request_table.
+SQL_REPORTS_SQL = _summary_sql(
+    [
+        ("row_count", _over(agg.ROW_COUNT_SQL, "request_table"), "requests"),
+        ("status_share", agg.STATUS_SHARE_SQL, "requests"),
+        ("top_urls", _over(topk.TOP_URLS_SQL, "request_table"), "requests"),
+        ("traffic_by_hour_label", agg.TRAFFIC_BY_HOUR_LABEL_SQL, "requests"),
+        ("top_error_hosts", _over(topk.TOP_ERROR_HOSTS_SQL, "request_table"), "errors"),
+    ],
+    "query",
+)

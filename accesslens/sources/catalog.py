@@ -8,14 +8,19 @@ not at all and never lands the same batch twice.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.schema import CLEAN_SCHEMA, TABLE_COLUMNS
 
-# Hidden second partition level of the request table: the batch a row came in.
+# Partition column of the batch-loaded request table: the batch a row came in.
 BATCH_COLUMN = "load_batch"
 
+# Batch ids: letters, digits, dot, dash and underscore.
+_BATCH_ID = re.compile(r"[A-Za-z0-9_.-]+")
+
 
 def read_log_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a catalog table by name (all columns; Spark prunes what a query skips)."""
@@ -52,8 +57,8 @@ def _quote(name: str) -> str:
 def create_request_table(spark: SparkSession, table: str, path: str) -> None:
     """Create the batch-loaded request table and its batch ledger if missing.
 
-    The table is stored at ``path`` and partitioned by ``response`` and then
-    by the batch that loaded each row.  The ledger (at ``path/_batches``)
+    The table is stored at ``path`` and partitioned by the batch that loaded
+    each row and, within each batch, by ``response``.  The ledger (at ``path/_batches``)
     lists committed batches.  When the folders already hold data from an
     earlier session, the existing partitions are registered again.
     """
@@ -63,8 +68,8 @@ def create_request_table(spark: SparkSession, table: str, path: str) -> None:
         if f.name != "response"
     )
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}, response int, {BATCH_COLUMN} string) "
-        f"USING parquet PARTITIONED BY (response, {BATCH_COLUMN}) LOCATION '{path}/rows'"
+        f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}, {BATCH_COLUMN} string, response int) "
+        f"USING parquet PARTITIONED BY ({BATCH_COLUMN}, response) LOCATION '{path}/rows'"
     )
     try:
         spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
@@ -101,20 +106,22 @@ def load_batch_once(batch: DataFrame, table: str, batch_id: str) -> bool:
     """Append clean rows to the request table exactly once; True if they landed.
 
     A batch already in the ledger is skipped.  Otherwise its rows replace
-    whatever an interrupted earlier attempt left in the batch's own
-    partitions (dynamic partition overwrite never touches other batches), and
-    only then is the batch recorded in the ledger, which is what makes it
+    whatever an interrupted earlier attempt left in the batch's own partition
+    (an overwrite of that one static partition never touches other batches),
+    and only then is the batch recorded in the ledger, which is what makes it
     visible.  Existing rows are never rewritten.
     """
+    if not _BATCH_ID.fullmatch(batch_id):
+        raise ValueError(f"batch id must match {_BATCH_ID.pattern}: {batch_id!r}")
     spark = batch.sparkSession
     done = committed_batches(spark, table).where(F.col("batch_id") == batch_id)
     if not done.isEmpty():
         return False
-    rows = batch.select(*TABLE_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch_id))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
+    cols = [c for c in TABLE_COLUMNS if c != "response"] + ["response"]
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({BATCH_COLUMN} = '{batch_id}', response) "
+        f"SELECT {', '.join(cols)} FROM {{rows}}",
+        rows=batch.select(*cols),
     )
     landed = spark.table(table).where(F.col(BATCH_COLUMN) == batch_id).agg(
         F.count(F.lit(1)).alias("rows")
