@@ -249,6 +249,21 @@ def daily_traffic(df: DataFrame) -> DataFrame:
     )
 
 
+def requests_per_hour_series(df: DataFrame) -> DataFrame:
+    """Requests per calendar hour ``[window_start, window_end)``; rows without a time go."""
+    return (
+        df.where(F.col("datetime").isNotNull())
+        .groupBy(F.window("datetime", "1 hour").alias("w"))
+        .agg(_count())
+        .select(
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "requests",
+        )
+        .orderBy("window_start")
+    )
+
+
 def distinct_clients_and_urls(df: DataFrame) -> DataFrame:
     """One row: requests and the exact numbers of distinct hosts and URLs."""
     # Spark plans two distinct aggregates in one pass: it tags each row once
@@ -374,7 +389,7 @@ FROM clean_log GROUP BY 1, 2
 
 WEEKDAY_HOUR_TRAFFIC_SQL = f"""
 SELECT {_WEEKDAY} AS weekday, {_HOUR} AS hour, {_N} AS requests
-FROM clean_log WHERE datetime IS NOT NULL GROUP BY 1, 2
+FROM clean_log WHERE datetime IS NOT NULL GROUP BY 1, 2 ORDER BY 1
 """
 
 METHOD_BY_STATUS_CLASS_SQL = f"""
@@ -426,3 +441,10 @@ FROM (SELECT CASE WHEN s BETWEEN -62135596800 AND 253402300799 THEN s END AS sec
             WHERE host IS NOT NULL AND url IS NOT NULL AND response IS NOT NULL))
 GROUP BY 1
 """
+
+REQUESTS_PER_HOUR_SERIES_SQL = """
+SELECT date_trunc('hour', datetime) AS window_start,
+       date_trunc('hour', datetime) + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) AS BIGINT) AS requests
+FROM clean_log WHERE datetime IS NOT NULL GROUP BY 1, 2 ORDER BY 1
+"""

@@ -252,6 +252,10 @@ def daily_traffic(spark: SparkSession, warehouse: str) -> DataFrame:
     return agg.daily_traffic(clean(spark, warehouse))
 
 
+def requests_per_hour_series(spark: SparkSession, warehouse: str) -> DataFrame:
+    return agg.requests_per_hour_series(clean(spark, warehouse))
+
+
 def distinct_clients_and_urls(spark: SparkSession, warehouse: str) -> DataFrame:
     return agg.distinct_clients_and_urls(clean(spark, warehouse))
 
