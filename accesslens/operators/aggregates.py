@@ -276,17 +276,23 @@ def distinct_clients_and_urls(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_clients_and_urls(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row: exact requests and HyperLogLog++ estimates of distinct hosts and URLs.
+def approx_distinct_clients_and_urls(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One row: exact requests and HyperLogLog estimates of distinct hosts and URLs.
 
-    A single aggregate with a fixed-size sketch per task, so the cost is one
-    scan and no shuffle of keys; ``rsd`` is the relative standard deviation
-    of each estimate (1% gives errors far below 5%).
+    Each task folds its rows into a fixed-size HLL sketch per column
+    (``2 ** lg_config_k`` buckets, about 0.8% relative error at the default)
+    and the sketches merge once, so the cost is one scan with no shuffle of
+    keys however many distinct values there are.
     """
+    def estimate(c: str):
+        return F.coalesce(
+            F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)), F.lit(0)
+        ).cast("bigint")
+
     return df.agg(
         _count(),
-        F.approx_count_distinct("host", rsd).alias("distinct_hosts"),
-        F.approx_count_distinct("url", rsd).alias("distinct_urls"),
+        estimate("host").alias("distinct_hosts"),
+        estimate("url").alias("distinct_urls"),
     )
 
 

@@ -24,7 +24,10 @@ INTEGER_COLUMNS = {"time": "bigint", "response": "int", "bytes": "bigint"}
 
 def _as_number(c: str):
     t = F.trim(F.col(c))
-    return F.when(t.rlike(_NUMBER_TEXT), t.try_cast("double"))
+    # The first character rules out most text (hosts, paths) before the
+    # pattern would scan a long value.
+    starts_like_number = F.substring(t, 1, 1).isin(*"+-.0123456789")
+    return F.when(starts_like_number & t.rlike(_NUMBER_TEXT), t.try_cast("double"))
 
 
 def describe_log(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.schema import CLEAN_SCHEMA, TABLE_COLUMNS
@@ -118,15 +118,15 @@ def load_batch_once(batch: DataFrame, table: str, batch_id: str) -> bool:
     if not done.isEmpty():
         return False
     cols = [c for c in TABLE_COLUMNS if c != "response"] + ["response"]
+    # The row count is observed while writing: the writing tasks are the
+    # final stage, whose metric updates count once per partition.
+    obs = Observation(f"load_{batch_id}")
     spark.sql(
         f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({BATCH_COLUMN} = '{batch_id}', response) "
         f"SELECT {', '.join(cols)} FROM {{rows}}",
-        rows=batch.select(*cols),
-    )
-    landed = spark.table(table).where(F.col(BATCH_COLUMN) == batch_id).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    landed.select(F.lit(batch_id).alias("batch_id"), "rows").write.mode("append").insertInto(
-        _ledger(table)
+        rows=batch.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows")),
     )
+    landed = int(obs.get.get("rows") or 0)
+    entry = spark.createDataFrame([(batch_id, landed)], "batch_id string, rows bigint")
+    entry.write.mode("append").insertInto(_ledger(table))
     return True
