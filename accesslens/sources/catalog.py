@@ -38,8 +38,13 @@ def publish_log_table(df: DataFrame, table: str, path: str | None = None) -> Dat
 
     A rerun replaces the whole content.  NULL statuses form their own
     partition.  With ``path`` the table is external, stored at that folder.
+    Rows are rebalanced by status before writing: adaptive execution splits
+    a hot status (most rows are 200) into chunks of the advisory partition
+    size and merges rare ones, so each status gets a few large files rather
+    than one small file per scan task.
     """
-    writer = df.select(*TABLE_COLUMNS).write.mode("overwrite").format("parquet")
+    rows = df.select(*TABLE_COLUMNS).hint("rebalance", "response")
+    writer = rows.write.mode("overwrite").format("parquet")
     if path is not None:
         writer = writer.option("path", path)
     writer.partitionBy("response").saveAsTable(table)
@@ -118,13 +123,16 @@ def load_batch_once(batch: DataFrame, table: str, batch_id: str) -> bool:
     if not done.isEmpty():
         return False
     cols = [c for c in TABLE_COLUMNS if c != "response"] + ["response"]
-    # The row count is observed while writing: the writing tasks are the
-    # final stage, whose metric updates count once per partition.
+    # Rebalancing by status gives each status a few large files (see
+    # publish_log_table).  The row count is observed after that shuffle, in
+    # the writing stage, whose metric updates count once per partition.
     obs = Observation(f"load_{batch_id}")
     spark.sql(
         f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({BATCH_COLUMN} = '{batch_id}', response) "
         f"SELECT {', '.join(cols)} FROM {{rows}}",
-        rows=batch.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows")),
+        rows=batch.select(*cols)
+        .hint("rebalance", "response")
+        .observe(obs, F.count(F.lit(1)).alias("rows")),
     )
     landed = int(obs.get.get("rows") or 0)
     entry = spark.createDataFrame([(batch_id, landed)], "batch_id string, rows bigint")
