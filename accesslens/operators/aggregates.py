@@ -127,8 +127,12 @@ def traffic_summary(df: DataFrame) -> DataFrame:
     by all rows, NULL sizes included, rounded down.  All measures come from
     one aggregate, so the input is scanned once.
     """
-    agg = df.agg(_count(), _successes(), _errors(), _total_bytes())
-    return agg.select(
+    return traffic_summary_from_counts(df.agg(_count(), _successes(), _errors(), _total_bytes()))
+
+
+def traffic_summary_from_counts(counts: DataFrame) -> DataFrame:
+    """The summary's percents and ratio from requests, successes, errors and total_bytes."""
+    return counts.select(
         "requests",
         "successes",
         percent("successes", "requests", 1).alias("success_pct"),

@@ -12,10 +12,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.functions import is_error
+from accesslens.functions import is_error, is_success, resource_type, status_class, weekday_name
 from accesslens.operators import aggregates as agg
 from accesslens.operators import topk
 from accesslens.sources.catalog import query_log, read_log_table
+from accesslens.sources.storage import shared_root
 
 _SQL_DIR = Path(__file__).with_name("sql")
 
@@ -43,9 +44,106 @@ SQL_REPORTS = (
 )
 
 
-def traffic_reports(df: DataFrame) -> dict[str, DataFrame]:
-    """The ten traffic reports on a clean log, in order, keyed by name."""
-    return {name: fn(df) for name, fn, _ in TRAFFIC_REPORTS}
+# Dimensions of the shared report aggregate, in grouping-id bit order.
+_DIMENSIONS = ("url", "host", "response", "hour", "weekday", "method", "resource_type")
+
+
+def report_aggregate(df: DataFrame) -> DataFrame:
+    """One aggregate over grouping sets that feeds all ten traffic reports.
+
+    Each input row is counted once per dimension (URL, host, status, hour,
+    weekday, method, resource type) and once in a grand total, inside one
+    ``groupingSets`` aggregate: one scan, one map-side partial aggregation
+    and one shuffle for all reports.  ``gid`` tells the sets apart.
+    """
+    keyed = df.select(
+        "url",
+        "host",
+        "response",
+        F.hour("datetime").alias("hour"),
+        F.dayofweek("datetime").alias("weekday"),
+        "method",
+        resource_type("url").alias("resource_type"),
+        "bytes",
+    )
+    sets = [[d] for d in _DIMENSIONS] + [[]]
+    return keyed.groupingSets(sets, *_DIMENSIONS).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(is_success("response")).alias("successes"),
+        F.count_if(is_error("response")).alias("errors"),
+        F.sum("bytes").alias("total_bytes"),
+        F.count_if(F.col("bytes") > 0).alias("body_requests"),
+        F.sum(F.when(F.col("bytes") > 0, F.col("bytes"))).alias("body_bytes"),
+    )
+
+
+def _grouped_by(cube: DataFrame, dimension: str | None) -> DataFrame:
+    n = len(_DIMENSIONS)
+    gid = (1 << n) - 1
+    if dimension is not None:
+        gid -= 1 << (n - 1 - _DIMENSIONS.index(dimension))
+    return cube.where(F.col("gid") == gid)
+
+
+def traffic_reports(df: DataFrame, materialize: bool = True) -> dict[str, DataFrame]:
+    """The ten traffic reports on a clean log, in order, keyed by name.
+
+    All ten derive from :func:`report_aggregate`.  With ``materialize`` (the
+    default) that aggregate is computed once, now, and written to the
+    session's shared checkpoint folder with ``checkpoint()``: the input is
+    scanned and cleaned once for all ten reports, and the reports read a
+    table of one row per distinct URL, host, status, hour, weekday, method
+    and resource type, which survives the loss of executors.  Without it the
+    reports stay fully lazy and each recomputes the aggregate.
+    """
+    cube = report_aggregate(df)
+    if materialize:
+        shared_root(df.sparkSession)
+        cube = cube.checkpoint(eager=True)
+    by = {d: _grouped_by(cube, d) for d in _DIMENSIONS}
+    total = _grouped_by(cube, None)
+    by_avg = by["url"].where(F.col("body_requests") > 5).select(
+        "url",
+        F.round(F.col("body_bytes") / F.col("body_requests"), 2).alias("avg_bytes"),
+        F.col("body_requests").alias("requests"),
+    )
+    errors_by_host = by["host"].where(F.col("errors") > 0).select("host", "errors")
+    return {
+        "top_urls": topk.top_k(
+            by["url"].select("url", "requests"), [F.desc("requests"), F.asc("url")]
+        ),
+        "top_hosts": topk.top_k(
+            by["host"].select("host", "requests"), [F.desc("requests"), F.asc("host")]
+        ),
+        "status_distribution": by["response"]
+        .select("response", "requests", status_class("response").alias("status_class"))
+        .orderBy(F.col("response").asc_nulls_first()),
+        "traffic_by_hour": by["hour"]
+        .select("hour", "requests")
+        .orderBy(F.col("hour").asc_nulls_first()),
+        "traffic_by_weekday": by["weekday"]
+        .select("weekday", weekday_name("weekday").alias("weekday_name"), "requests")
+        .orderBy(F.col("weekday").asc_nulls_first()),
+        "method_distribution": by["method"]
+        .select("method", "requests")
+        .orderBy(F.col("requests").desc(), F.col("method").asc_nulls_first()),
+        "top_urls_by_avg_bytes": topk.top_k(by_avg, [F.desc("avg_bytes"), F.asc("url")]),
+        "bytes_by_resource_type": by["resource_type"]
+        .select("resource_type", "total_bytes", "requests")
+        .orderBy(F.col("total_bytes").desc_nulls_last(), "resource_type"),
+        "top_error_hosts": topk.top_k(errors_by_host, [F.desc("errors"), F.asc("host")]),
+        # A global aggregate over the one grand-total row keeps the summary a
+        # single row even when the input is empty.
+        "traffic_summary": agg.traffic_summary_from_counts(
+            total.agg(
+                F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"),
+                F.coalesce(F.sum("successes"), F.lit(0)).alias("successes"),
+                F.coalesce(F.sum("errors"), F.lit(0)).alias("errors"),
+                F.sum("total_bytes").alias("total_bytes"),
+            )
+        ),
+    }
 
 
 def summarize(reports: dict[str, DataFrame], count_cols: dict[str, str], label: str) -> DataFrame:

@@ -86,6 +86,7 @@ def test_empty_log_gives_zero_counts_and_null_ratios(spark):
     for name, report in traffic_reports(df).items():
         if name != "traffic_summary":
             assert report.count() == 0, name
+    assert traffic_reports(df)["traffic_summary"].collect() == [(0, 0, None, 0, None, None, None)]
     assert topk.approx_top_urls(df).count() == 0
 
 
@@ -170,3 +171,39 @@ def test_report_counts_add_up_to_row_count(spark):
         agg.url_traffic_summary(df),
     ):
         assert sum(r.requests for r in report.collect()) == 4
+
+
+def test_report_bundle_equals_dedicated_reports(spark):
+    from accesslens.plans import jobs
+    from conftest import assert_rows_equal, warehouse
+
+    for data in ("sf0.01", "odd"):
+        df = jobs.reloaded_export(spark, warehouse(data))
+        bundle = traffic_reports(df)
+        dedicated = {
+            "top_urls": topk.top_urls(df),
+            "top_hosts": topk.top_hosts(df),
+            "status_distribution": agg.status_distribution(df),
+            "traffic_by_hour": agg.traffic_by_hour(df),
+            "traffic_by_weekday": agg.traffic_by_weekday(df),
+            "method_distribution": agg.method_distribution(df),
+            "top_urls_by_avg_bytes": topk.top_urls_by_avg_bytes(df),
+            "bytes_by_resource_type": agg.bytes_by_resource_type(df),
+            "top_error_hosts": topk.top_error_hosts(df),
+            "traffic_summary": agg.traffic_summary(df),
+        }
+        assert list(bundle) == list(dedicated)
+        for name, report in bundle.items():
+            assert report.columns == dedicated[name].columns, name
+            assert_rows_equal(report.collect(), dedicated[name].collect(), ordered=True)
+
+
+def test_report_bundle_summary_scans_once(spark):
+    from accesslens.plans import jobs
+    from accesslens.plans.reports import traffic_reports_summary
+    from conftest import warehouse
+
+    df = traffic_reports_summary(jobs.reloaded_export(spark, warehouse("sf0.01")))
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" not in text and "Scan ExistingRDD" in text
