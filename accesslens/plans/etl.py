@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators.cleaning import rejected_rows, typed_with_keep_flag
-from accesslens.operators.profiling import loss_metrics
+from accesslens.operators.profiling import describe_log, loss_metrics
 from accesslens.sources.files import read_raw_log, write_csv
 
 _KEEP = "__keep"
@@ -77,3 +77,9 @@ def quarantine_rejected(raw: DataFrame, dst: str) -> DataFrame:
     """
     rejected_rows(raw).write.mode("overwrite").parquet(dst)
     return raw.sparkSession.read.parquet(dst)
+
+
+def profile_raw_log(spark: SparkSession, src: str, fmt: str = "csv") -> DataFrame:
+    """Profile the raw log at ``src`` as read: rows, non-NULL counts, numeric
+    mean and deviation, and text minimum and maximum per column."""
+    return describe_log(read_raw_log(spark, src, fmt))

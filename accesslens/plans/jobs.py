@@ -92,7 +92,7 @@ def clean_export_single_file(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def explore_raw_log(spark: SparkSession, warehouse: str) -> DataFrame:
-    return profiling.describe_log(raw_log(spark, warehouse))
+    return etl.profile_raw_log(spark, table_path(warehouse, "access_log"), fmt="parquet")
 
 
 def column_audit(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -180,6 +180,10 @@ def approx_top_urls(spark: SparkSession, warehouse: str) -> DataFrame:
 # Grouped reports.
 
 
+def row_count(spark: SparkSession, warehouse: str) -> DataFrame:
+    return agg.row_count(clean(spark, warehouse))
+
+
 def status_distribution(spark: SparkSession, warehouse: str) -> DataFrame:
     return agg.status_distribution(clean(spark, warehouse))
 

@@ -49,17 +49,27 @@ def read_raw_log(
 
 
 def read_clean_log(
-    spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    fmt: str = "csv",
+    multi_line: bool = False,
+    infer: bool = False,
 ) -> DataFrame:
     """Read a clean export with declared types; no row is dropped.
 
     Every column is read as text and then typed: ``response`` int and
     ``bytes`` bigint by the lenient integer rule, ``datetime`` as a
     ``timestamp_ntz`` from ``yyyy-MM-dd HH:mm:ss`` text (or with ``T``).
+    ``infer`` lets the CSV reader infer column types first, at the cost of
+    an extra full scan; the result is typed the same way either way.
     """
     if fmt == "csv":
         reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
-        df = reader.schema(CLEAN_TEXT_SCHEMA).csv(path)
+        if infer:
+            reader = reader.option("inferSchema", "true")
+        else:
+            reader = reader.schema(CLEAN_TEXT_SCHEMA)
+        df = reader.csv(path)
     else:
         df = spark.read.format(fmt).load(path)
     return enforce_types(df)
