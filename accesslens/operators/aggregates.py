@@ -222,6 +222,27 @@ def url_traffic_summary(df: DataFrame) -> DataFrame:
     return df.groupBy("url").agg(_count(), _successes(), _errors(), _total_bytes())
 
 
+def url_status_mix(df: DataFrame) -> DataFrame:
+    """Per URL: requests in total and in each status class.
+
+    ``successes`` 2xx, ``redirects`` 3xx, ``client_errors`` 4xx,
+    ``server_errors`` 5xx and ``other`` for every other code, NULL included:
+    a pivot on the status class written as one aggregate of conditional
+    counts, so URLs that always fail or always redirect stand out.
+    """
+    cls = status_class("response")
+    parts = {
+        "successes": "Exitoso",
+        "redirects": "Redireccion",
+        "client_errors": "Error cliente",
+        "server_errors": "Error servidor",
+        "other": "Otro",
+    }
+    return df.groupBy("url").agg(
+        _count(), *[F.count_if(cls == label).alias(name) for name, label in parts.items()]
+    )
+
+
 def resource_type_summary(df: DataFrame) -> DataFrame:
     """Per resource type: requests, successes, errors and bytes served."""
     return (
@@ -418,6 +439,17 @@ SELECT url, {_N} AS requests, {_OK} AS successes, {_ERR} AS errors, {_SUM} AS to
 FROM clean_log GROUP BY url
 """
 
+URL_STATUS_MIX_SQL = f"""
+SELECT url, {_N} AS requests,
+       CAST(count(*) FILTER (WHERE response BETWEEN 200 AND 299) AS BIGINT) AS successes,
+       CAST(count(*) FILTER (WHERE response BETWEEN 300 AND 399) AS BIGINT) AS redirects,
+       CAST(count(*) FILTER (WHERE response BETWEEN 400 AND 499) AS BIGINT) AS client_errors,
+       CAST(count(*) FILTER (WHERE response BETWEEN 500 AND 599) AS BIGINT) AS server_errors,
+       CAST(count(*) FILTER (WHERE response IS NULL OR response < 200 OR response > 599) AS BIGINT)
+         AS other
+FROM clean_log GROUP BY url
+"""
+
 RESOURCE_TYPE_SUMMARY_SQL = f"""
 SELECT {_TYPE} AS resource_type, {_N} AS requests, {_OK} AS successes, {_ERR} AS errors,
        {_SUM} AS total_bytes

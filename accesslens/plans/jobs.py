@@ -244,6 +244,10 @@ def url_traffic_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     return agg.url_traffic_summary(clean(spark, warehouse))
 
 
+def url_status_mix(spark: SparkSession, warehouse: str) -> DataFrame:
+    return agg.url_status_mix(clean(spark, warehouse))
+
+
 def resource_type_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     return agg.resource_type_summary(clean(spark, warehouse))
 

@@ -74,6 +74,7 @@ CASES = {
     "requests_per_hour_series": (jobs.requests_per_hour_series, agg.REQUESTS_PER_HOUR_SERIES_SQL, True),
     "cleaning_report": (jobs.cleaning_report, profiling.CLEANING_REPORT_SQL, False),
     "row_count": (jobs.row_count, agg.ROW_COUNT_SQL, False),
+    "url_status_mix": (jobs.url_status_mix, agg.URL_STATUS_MIX_SQL, False),
     "status_share": (jobs.status_share, agg.STATUS_SHARE_SQL, True),
     "traffic_by_hour_label": (jobs.traffic_by_hour_label, agg.TRAFFIC_BY_HOUR_LABEL_SQL, True),
     "sql_reports": (jobs.sql_reports, reports.SQL_REPORTS_SQL, False),
