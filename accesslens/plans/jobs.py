@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import aggregates as agg
-from accesslens.operators import filters, profiling, topk
+from accesslens.operators import filters, profiling, sessions, topk
 from accesslens.operators.cleaning import clean_log as _clean
 from accesslens.operators.cleaning import enforce_types
 from accesslens.plans import etl, reports
@@ -244,6 +244,10 @@ def url_traffic_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     return agg.url_traffic_summary(clean(spark, warehouse))
 
 
+def host_sessions(spark: SparkSession, warehouse: str) -> DataFrame:
+    return sessions.host_sessions(clean(spark, warehouse))
+
+
 def url_status_mix(spark: SparkSession, warehouse: str) -> DataFrame:
     return agg.url_status_mix(clean(spark, warehouse))
 

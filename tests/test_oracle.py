@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from accesslens.operators import aggregates as agg
-from accesslens.operators import cleaning, filters, profiling, topk
+from accesslens.operators import cleaning, filters, profiling, sessions, topk
 from accesslens.plans import jobs, reports
 from conftest import assert_rows_equal, duck_rows, warehouse
 
@@ -75,6 +75,7 @@ CASES = {
     "cleaning_report": (jobs.cleaning_report, profiling.CLEANING_REPORT_SQL, False),
     "row_count": (jobs.row_count, agg.ROW_COUNT_SQL, False),
     "url_status_mix": (jobs.url_status_mix, agg.URL_STATUS_MIX_SQL, False),
+    "host_sessions": (jobs.host_sessions, sessions.HOST_SESSIONS_SQL, False),
     "status_share": (jobs.status_share, agg.STATUS_SHARE_SQL, True),
     "traffic_by_hour_label": (jobs.traffic_by_hour_label, agg.TRAFFIC_BY_HOUR_LABEL_SQL, True),
     "sql_reports": (jobs.sql_reports, reports.SQL_REPORTS_SQL, False),

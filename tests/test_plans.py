@@ -24,7 +24,8 @@ BATCH_JOBS = [
     "method_by_status_class", "host_traffic_summary", "url_traffic_summary",
     "resource_type_summary", "bytes_by_status", "daily_traffic", "distinct_clients_and_urls",
     "approx_distinct_clients_and_urls", "status_share", "traffic_by_hour_label", "sql_reports",
-    "query_log", "traffic_reports", "history_daily_traffic",
+    "query_log", "traffic_reports", "history_daily_traffic", "row_count", "cleaning_report",
+    "requests_per_hour_series", "url_status_mix", "host_sessions",
 ]
 
 
@@ -82,3 +83,11 @@ def test_groupings_aggregate_partially_before_shuffling(spark, sf):
     for name in ("top_urls", "host_traffic_summary", "daily_traffic", "method_distribution"):
         text = plan(getattr(jobs, name)(spark, sf))
         assert "partial_count" in text, name
+
+
+def test_sessions_order_buckets_not_requests(spark, sf):
+    text = plan(jobs.host_sessions(spark, sf))
+    window_input = text[text.index("Window"):]
+    # The per-host ordering sits above the (host, bucket) aggregate.
+    assert "HashAggregate(keys=[host" in window_input
+    assert text.count("Exchange hashpartitioning") == 2
