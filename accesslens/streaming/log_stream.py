@@ -22,9 +22,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from accesslens.functions import hour_of_day, is_error, status_class
 from accesslens.operators.cleaning import clean_log, has_required
@@ -99,13 +101,26 @@ def write_changes(
     return writer.start()
 
 
-def current_view(spark: SparkSession, changelog: str, keys: Sequence[str]) -> DataFrame:
+def current_view(
+    spark: SparkSession,
+    changelog: str,
+    keys: Sequence[str],
+    schema: StructType | None = None,
+) -> DataFrame:
     """The latest value of every key in a change log (one row per key).
 
     An aggregate on the change log: per key, the row of the highest batch
-    id.  With no keys the change log holds one global row.
+    id.  With no keys the change log holds one global row.  Before the first
+    micro-batch there is no change log yet; with ``schema`` (the aggregate's
+    columns) the view is then empty instead of an error.
     """
-    log = spark.read.parquet(changelog)
+    try:
+        log = spark.read.parquet(changelog)
+    except AnalysisException as err:
+        if schema is None or "PATH_NOT_FOUND" not in str(err):
+            raise
+        empty = spark.createDataFrame([], schema)
+        log = empty.withColumn(BATCH_ID, F.lit(0))
     values = [c for c in log.columns if c not in keys and c != BATCH_ID]
     latest = F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("v")
     grouped = log.groupBy(*keys).agg(latest) if keys else log.agg(latest)
@@ -120,7 +135,7 @@ def _aggregate_job(
     keys: Sequence[str],
 ) -> DataFrame:
     _run(write_changes(aggregated, changelog, checkpoint))
-    return current_view(spark, changelog, keys)
+    return current_view(spark, changelog, keys, aggregated.schema)
 
 
 def _count(name: str = "requests") -> Column:
@@ -191,4 +206,9 @@ def stream_cleaning_report(
     """Rows arrived, rows kept, rows removed and percent removed, kept current."""
     agg = raw.agg(_count("rows_in"), F.count_if(has_required()).alias("rows_out"))
     view = _aggregate_job(spark, agg, changelog, checkpoint, [])
-    return loss_metrics(view)
+    # One row even before any file has arrived.
+    totals = view.agg(
+        F.coalesce(F.sum("rows_in"), F.lit(0)).alias("rows_in"),
+        F.coalesce(F.sum("rows_out"), F.lit(0)).alias("rows_out"),
+    )
+    return loss_metrics(totals)

@@ -100,3 +100,17 @@ def test_stream_reads_csv_files(spark, tmp_path):
     raw = log_stream.read_raw_stream(spark, str(landing), "csv")
     got = log_stream.stream_cleaning_report(spark, raw, str(tmp_path / "o"), str(tmp_path / "c"))
     assert got.collect() == [(2, 1, 1, 50.0)]
+
+
+def test_streams_before_any_file_arrives(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    raw = log_stream.read_raw_stream(spark, str(landing), "parquet")
+    report = log_stream.stream_cleaning_report(spark, raw, str(tmp_path / "a"), str(tmp_path / "b"))
+    assert report.collect() == [(0, 0, 0, None)]
+    raw = log_stream.read_raw_stream(spark, str(landing), "parquet")
+    hours = log_stream.stream_traffic_by_hour(spark, raw, str(tmp_path / "c"), str(tmp_path / "d"))
+    assert hours.collect() == [] and hours.columns == ["hour", "requests"]
+    raw = log_stream.read_raw_stream(spark, str(landing), "parquet")
+    rows = log_stream.stream_clean_log(spark, raw, str(tmp_path / "e"), str(tmp_path / "f"))
+    assert rows.collect() == []
