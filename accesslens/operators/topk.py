@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import is_error, percent
-from accesslens.operators.filters import error_requests, requests_with_body
+from accesslens.operators.filters import error_requests, min_support, requests_with_body
 
 
 def _order(by: Sequence[Column | str]) -> list[Column]:
@@ -91,11 +91,12 @@ def top_urls_by_avg_bytes(df: DataFrame, k: int = 10, more_than: int = 5) -> Dat
     rounded half-up to 2 decimals before ranking, and for the support:
     a URL needs more than ``more_than`` of them.
     """
-    grouped = (
+    grouped = min_support(
         requests_with_body(df)
         .groupBy("url")
-        .agg(F.round(F.avg("bytes"), 2).alias("avg_bytes"), F.count("url").alias("requests"))
-        .where(F.col("requests") > more_than)
+        .agg(F.round(F.avg("bytes"), 2).alias("avg_bytes"), F.count("url").alias("requests")),
+        "requests",
+        more_than,
     )
     return top_k(grouped, [F.desc("avg_bytes"), F.asc("url")], k)
 
@@ -121,11 +122,11 @@ def top_error_rate_hosts(df: DataFrame, k: int = 10, more_than: int = 5) -> Data
 
     Ranked by the percent rounded to 2 decimals, then errors, then host.
     """
-    grouped = (
-        df.groupBy("host")
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(is_error("response")).alias("errors"))
-        .where(F.col("requests") > more_than)
-        .withColumn("error_pct", percent("errors", "requests", 2))
+    counts = df.groupBy("host").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(is_error("response")).alias("errors")
+    )
+    grouped = min_support(counts, "requests", more_than).withColumn(
+        "error_pct", percent("errors", "requests", 2)
     )
     return top_k(grouped, [F.desc("error_pct"), F.desc("errors"), F.asc("host")], k)
 
@@ -150,23 +151,31 @@ def top_hosts_per_day(df: DataFrame, k: int = 10) -> DataFrame:
 
 
 def approx_top_urls(df: DataFrame, k: int = 10, max_items_tracked: int = 10000) -> DataFrame:
-    """Estimate the ``k`` most requested URLs and their counts in one pass.
-
-    Uses Spark's ``approx_top_k`` aggregate, a mergeable frequent-items
-    sketch of bounded size: each task builds one sketch, the sketches merge
-    in a single final step, and no URL key is shuffled.  With the default of
-    10,000 tracked items each count is within about 0.03% of all rows of its
-    true value.
+    """Estimate the ``k`` most requested URLs and their counts, in one pass when it can.
+
+    Spark's ``approx_top_k`` aggregate keeps a mergeable frequent-items
+    sketch of bounded size per task and merges the sketches once, so no URL
+    key is shuffled; each estimate is within the sketch's error bound, a
+    small fraction of all rows.  The sketch reports only items it can tell
+    apart from the noise, so on a flat distribution it may return fewer than
+    ``k`` URLs; the job then answers with the exact distributed top-k
+    (:func:`top_urls`) instead.  Either way exactly ``min(k, distinct URLs)``
+    rows come out.  The sketch runs eagerly: its at most ``k`` rows decide
+    which answer is returned.
     """
     sketch = df.agg(
         F.call_function("approx_top_k", F.col("url"), F.lit(k), F.lit(max_items_tracked)).alias(
             "top"
         )
     )
-    return (
-        sketch.select(F.inline("top"))
-        .select(F.col("item").alias("url"), F.col("count").cast("bigint").alias("requests"))
-        .orderBy(F.desc("requests"), F.asc("url"))
+    heavy = sketch.select(F.inline("top")).select(
+        F.col("item").alias("url"), F.col("count").cast("bigint").alias("requests")
+    )
+    found = heavy.collect()
+    if len(found) < k:
+        return top_urls(df, k)
+    return df.sparkSession.createDataFrame(found, heavy.schema).orderBy(
+        F.desc("requests"), F.asc("url")
     )
 
 

@@ -207,3 +207,50 @@ def test_report_bundle_summary_scans_once(spark):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" not in text and "Scan ExistingRDD" in text
+
+
+def test_sort_report_and_preview(spark):
+    rows = [("b", "/", 200, 3, None), ("a", "/", 200, None, None), ("c", "/", 200, 3, None)]
+    df = clean_rows(spark, rows).select("host", "bytes")
+    asc = [tuple(r) for r in topk.sort_report(df, ["bytes"], tie_break=["host"]).collect()]
+    assert asc == [("a", None), ("b", 3), ("c", 3)]
+    desc = [tuple(r) for r in topk.sort_report(df, ["bytes"], True, ["host"]).collect()]
+    assert desc == [("b", 3), ("c", 3), ("a", None)]
+    assert [r.host for r in topk.preview(df, 2, ["host"]).collect()] == ["a", "b"]
+    assert topk.preview(df, 2).count() == 2
+
+
+def test_min_support_is_strict(spark):
+    from accesslens.operators.filters import min_support
+
+    df = spark.createDataFrame([(4,), (5,), (6,)], "n long")
+    assert [r.n for r in min_support(df, "n").collect()] == [6]
+    assert [r.n for r in min_support(df, "n", 4).collect()] == [5, 6]
+
+
+def test_approx_top_urls_always_gives_k_rows(spark):
+    from pyspark.sql import functions as F
+
+    n = 400_000
+    # Made-up traffic: one hot URL, a few warm ones and a flat tail of
+    # 50,000 URLs that a frequent-items sketch cannot rank.
+    urls = (
+        F.when(F.col("id") % 10 == 0, F.lit("/hot"))
+        .when(F.col("id") % 37 == 1, F.concat(F.lit("/warm"), (F.col("id") % 3).cast("string")))
+        .otherwise(F.concat(F.lit("/u"), F.pmod(F.xxhash64("id"), F.lit(50000)).cast("string")))
+    )
+    df = spark.range(n).select(
+        F.lit("h").alias("host"), F.lit("0").alias("time"), F.lit("GET").alias("method"),
+        urls.alias("url"), F.lit(200).alias("response"), F.lit(1).cast("bigint").alias("bytes"),
+        F.lit(None).cast("timestamp_ntz").alias("datetime"),
+    )
+    approx = [tuple(r) for r in topk.approx_top_urls(df).collect()]
+    exact = [tuple(r) for r in topk.top_urls(df).collect()]
+    assert len(approx) == 10
+    true = dict(exact)
+    kth = exact[-1][1]
+    for url, est in approx:
+        count = true.get(url) or df.where(F.col("url") == url).count()
+        assert abs(est - count) <= 0.001 * n
+        assert count >= kth - 0.002 * n
+    assert approx[0] == ("/hot", 40000)
