@@ -97,14 +97,15 @@ def request_table(spark: SparkSession, table: str) -> DataFrame:
     """Rows of every committed batch, in the request table's columns.
 
     Rows of a batch whose load stopped before its commit stay invisible.
-    The ledger is tiny, one row per batch, and the semi-join on the batch
-    partition column lets Spark prune the partitions of other batches.
+    The ledger holds one row per load; Spark broadcasts it only after
+    checking its size, and the semi-join on the batch partition column lets
+    dynamic partition pruning skip the files of uncommitted batches.
     """
     rows = spark.table(table)
     done = committed_batches(spark, table)
-    return rows.join(
-        F.broadcast(done), rows[BATCH_COLUMN] == done["batch_id"], "left_semi"
-    ).select(*TABLE_COLUMNS)
+    return rows.join(done, rows[BATCH_COLUMN] == done["batch_id"], "left_semi").select(
+        *TABLE_COLUMNS
+    )
 
 
 def load_batch_once(batch: DataFrame, table: str, batch_id: str) -> bool:
