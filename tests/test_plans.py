@@ -91,3 +91,8 @@ def test_sessions_order_buckets_not_requests(spark, sf):
     # The per-host ordering sits above the (host, bucket) aggregate.
     assert "HashAggregate(keys=[host" in window_input
     assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_cleaning_report_is_one_scan(spark, sf):
+    text = plan(jobs.cleaning_report(spark, sf))
+    assert text.count("FileScan parquet") == 1

@@ -254,3 +254,33 @@ def test_approx_top_urls_always_gives_k_rows(spark):
         assert abs(est - count) <= 0.001 * n
         assert count >= kth - 0.002 * n
     assert approx[0] == ("/hot", 40000)
+
+
+def test_sql_reports_equal_their_dataframe_twins(spark):
+    from accesslens.plans import jobs
+    from accesslens.plans.reports import sql_reports
+    from conftest import assert_rows_equal, warehouse
+
+    for data in ("sf0.01", "odd"):
+        table = jobs.archive(spark, warehouse(data))
+        table.createOrReplaceTempView("request_log_under_test")
+        got = sql_reports(spark, "request_log_under_test")
+        twins = {
+            "row_count": agg.row_count(table),
+            "status_share": agg.status_share(table),
+            "top_urls": topk.top_urls(table),
+            "traffic_by_hour_label": agg.traffic_by_hour_label(table),
+            "top_error_hosts": topk.top_error_hosts(table),
+        }
+        for name, twin in twins.items():
+            assert got[name].columns == twin.columns, name
+            assert_rows_equal(got[name].collect(), twin.collect(), ordered=True)
+
+
+def test_hour_labels_are_integer_hours_without_missing_times(spark):
+    from accesslens.plans import jobs
+    from conftest import warehouse
+
+    df = jobs.clean(spark, warehouse("sf0.01"))
+    by_hour = [(f"{r.hour:02d}", r.requests) for r in agg.traffic_by_hour(df).collect() if r.hour is not None]
+    assert [tuple(r) for r in agg.traffic_by_hour_label(df).collect()] == by_hour
