@@ -31,9 +31,10 @@ def table_path(warehouse: str, name: str) -> str:
 
 
 def raw_log(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The raw log, every column as text."""
+    """The raw log, every column as text (the index column may be absent)."""
     df = spark.read.parquet(table_path(warehouse, "access_log"))
-    return df.select(*[df[c].cast("string").alias(c) for c in RAW_SCHEMA.fieldNames()])
+    cols = [c for c in RAW_SCHEMA.fieldNames() if c in df.columns]
+    return df.select(*[df[c].cast("string").alias(c) for c in cols])
 
 
 def clean(spark: SparkSession, warehouse: str, tz: str = "UTC") -> DataFrame:
@@ -59,18 +60,22 @@ def _key(warehouse: str) -> str:
 
 
 def clean_log(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Clean rows of the raw log (UTC)."""
     return clean(spark, warehouse)
 
 
 def reload_clean_log(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The clean export read back with clean types, every row kept."""
     return reloaded_export(spark, warehouse)
 
 
 def quarantine_rejected_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Raw rows that cleaning removes, set aside in a quarantine folder."""
     return etl.quarantine_rejected(raw_log(spark, warehouse), new_location(spark, "quarantine"))
 
 
 def etl_clean_log(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Clean the raw log, export it as CSV parts, return the loss metrics."""
     return etl.run_etl(
         spark,
         table_path(warehouse, "access_log"),
@@ -80,6 +85,7 @@ def etl_clean_log(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def clean_export_single_file(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Clean the raw log, export it as one CSV file, return the loss metrics."""
     return etl.export_single_file(
         spark,
         table_path(warehouse, "access_log"),
@@ -92,22 +98,27 @@ def clean_export_single_file(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def explore_raw_log(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per-column profile of the raw log as read."""
     return etl.profile_raw_log(spark, table_path(warehouse, "access_log"), fmt="parquet")
 
 
 def column_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per-column NULL, sentinel and unparsable-number counts of the raw log."""
     return profiling.column_audit(raw_log(spark, warehouse))
 
 
 def preview_raw_log(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The first ten raw rows in index order."""
     return profiling.preview_raw_log(raw_log(spark, warehouse))
 
 
 def duplicate_rows_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Raw rows delivered more than once, with their number of copies."""
     return profiling.duplicate_rows_report(raw_log(spark, warehouse))
 
 
 def cleaning_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows in, kept and removed by cleaning, without exporting."""
     return profiling.cleaning_report(raw_log(spark, warehouse))
 
 
@@ -115,18 +126,22 @@ def cleaning_report(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def extract_error_requests(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Clean requests with status 400 and above."""
     return filters.error_requests(clean(spark, warehouse))
 
 
 def extract_successful_requests(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Clean requests with status 200 to 299."""
     return filters.successful_requests(clean(spark, warehouse))
 
 
 def extract_requests_with_body(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Clean requests with a size above zero."""
     return filters.requests_with_body(clean(spark, warehouse))
 
 
 def enrich_requests(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Clean requests labelled with status class, resource type, hour and weekday."""
     return filters.enrich_requests(clean(spark, warehouse))
 
 
@@ -134,46 +149,57 @@ def enrich_requests(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def top_urls(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten most requested URLs."""
     return topk.top_urls(clean(spark, warehouse))
 
 
 def top_hosts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten client hosts with the most requests."""
     return topk.top_hosts(clean(spark, warehouse))
 
 
 def top_error_hosts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten client hosts with the most error responses."""
     return topk.top_error_hosts(clean(spark, warehouse))
 
 
 def top_error_urls(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten URLs with the most error responses."""
     return topk.top_error_urls(clean(spark, warehouse))
 
 
 def top_urls_by_avg_bytes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten URLs with the largest mean size among well-supported ones."""
     return topk.top_urls_by_avg_bytes(clean(spark, warehouse))
 
 
 def top_urls_by_total_bytes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten URLs that served the most bytes."""
     return topk.top_urls_by_total_bytes(clean(spark, warehouse))
 
 
 def top_hosts_by_bytes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten client hosts that received the most bytes."""
     return topk.top_hosts_by_bytes(clean(spark, warehouse))
 
 
 def top_error_rate_hosts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten busy hosts with the highest share of errors."""
     return topk.top_error_rate_hosts(clean(spark, warehouse))
 
 
 def top_urls_per_day(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten most requested URLs of each day."""
     return topk.top_urls_per_day(clean(spark, warehouse))
 
 
 def top_hosts_per_day(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten busiest client hosts of each day."""
     return topk.top_hosts_per_day(clean(spark, warehouse))
 
 
 def approx_top_urls(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Sketch estimate of the ten most requested URLs."""
     return topk.approx_top_urls(clean(spark, warehouse))
 
 
@@ -181,98 +207,122 @@ def approx_top_urls(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Number of clean requests."""
     return agg.row_count(clean(spark, warehouse))
 
 
 def status_distribution(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per status code with class labels."""
     return agg.status_distribution(clean(spark, warehouse))
 
 
 def traffic_by_hour(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per hour of day."""
     return agg.traffic_by_hour(clean(spark, warehouse))
 
 
 def traffic_by_local_hour(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per hour of day in New York time."""
     return agg.traffic_by_hour(clean(spark, warehouse, tz="America/New_York"))
 
 
 def traffic_by_weekday(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per weekday with Spanish names."""
     return agg.traffic_by_weekday(clean(spark, warehouse))
 
 
 def method_distribution(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per HTTP method."""
     return agg.method_distribution(clean(spark, warehouse))
 
 
 def bytes_by_resource_type(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Bytes and requests per resource type."""
     return agg.bytes_by_resource_type(clean(spark, warehouse))
 
 
 def traffic_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One-row traffic summary."""
     return agg.traffic_summary(clean(spark, warehouse))
 
 
 def bytes_by_hour(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Bytes and requests per hour of day."""
     return agg.bytes_by_hour(clean(spark, warehouse))
 
 
 def hourly_error_rate(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests, errors and error percent per hour of day."""
     return agg.hourly_error_rate(clean(spark, warehouse))
 
 
 def status_class_by_hour(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per hour of day and status class."""
     return agg.status_class_by_hour(clean(spark, warehouse))
 
 
 def status_class_by_weekday(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per weekday and status class."""
     return agg.status_class_by_weekday(clean(spark, warehouse))
 
 
 def weekday_hour_traffic(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per weekday and hour: the weekly heat map."""
     return agg.weekday_hour_traffic(clean(spark, warehouse))
 
 
 def method_by_status_class(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per HTTP method and status class."""
     return agg.method_by_status_class(clean(spark, warehouse))
 
 
 def host_traffic_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Traffic per client host."""
     return agg.host_traffic_summary(clean(spark, warehouse))
 
 
 def url_traffic_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Traffic per URL."""
     return agg.url_traffic_summary(clean(spark, warehouse))
 
 
 def host_sessions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Client visits split at 30 minutes of inactivity."""
     return sessions.host_sessions(clean(spark, warehouse))
 
 
 def url_status_mix(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per URL and status class."""
     return agg.url_status_mix(clean(spark, warehouse))
 
 
 def resource_type_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Traffic per resource type."""
     return agg.resource_type_summary(clean(spark, warehouse))
 
 
 def bytes_by_status(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests, bytes and mean size per status code."""
     return agg.bytes_by_status(clean(spark, warehouse))
 
 
 def daily_traffic(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests, errors, bytes and distinct hosts per day."""
     return agg.daily_traffic(clean(spark, warehouse))
 
 
 def requests_per_hour_series(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per calendar hour."""
     return agg.requests_per_hour_series(clean(spark, warehouse))
 
 
 def distinct_clients_and_urls(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests and exact distinct hosts and URLs."""
     return agg.distinct_clients_and_urls(clean(spark, warehouse))
 
 
 def approx_distinct_clients_and_urls(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests and sketch estimates of distinct hosts and URLs."""
     return agg.approx_distinct_clients_and_urls(clean(spark, warehouse))
 
 
@@ -286,14 +336,17 @@ def _register_archive(spark: SparkSession, warehouse: str) -> str:
 
 
 def status_share(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Share of each status code in the request table."""
     return agg.status_share(archive(spark, warehouse))
 
 
 def traffic_by_hour_label(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests per two-digit hour in the request table."""
     return agg.traffic_by_hour_label(archive(spark, warehouse))
 
 
 def sql_reports(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The five SQL reports on the request table, summarized."""
     return reports.sql_reports_summary(spark, _register_archive(spark, warehouse))
 
 
@@ -308,10 +361,12 @@ def query_log(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def traffic_reports(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten traffic reports on the reloaded export, summarized."""
     return reports.traffic_reports_summary(reloaded_export(spark, warehouse))
 
 
 def history_daily_traffic(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Daily traffic over the request table, the raw log and the export."""
     return reports.history_daily_traffic(
         archive(spark, warehouse), clean(spark, warehouse), reloaded_export(spark, warehouse)
     )
@@ -321,6 +376,7 @@ def history_daily_traffic(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def publish_log_table(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Publish the clean log as a table partitioned by status code; return its rows."""
     location = new_location(spark, "request_log_table")
     name = f"request_log_{location.rsplit('/', 1)[-1]}"
     return catalog.publish_log_table(clean(spark, warehouse), name, location)
