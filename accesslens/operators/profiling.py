@@ -123,22 +123,24 @@ def loss_metrics(counts: DataFrame) -> DataFrame:
 def duplicate_rows_report(raw: DataFrame) -> DataFrame:
     """Raw rows delivered more than once, identical in every column, with ``copies``.
 
-    Copies share their index value, so the job first counts narrow
-    (index, row hash) keys and keeps those seen twice or more; only the raw
-    rows matching those candidates (a semi-join that adaptive execution
-    broadcasts when the candidates turn out small) are grouped on all
-    columns for the exact count.  Hash collisions can only add candidates,
-    never lose a copy.  NULL equals NULL throughout.
+    The job first counts a narrow 64-bit hash of each whole row and keeps
+    the hashes seen twice or more; only the raw rows carrying those hashes
+    (a semi-join that adaptive execution broadcasts when the candidates turn
+    out small, and whose skewed partitions it splits when one row is copied
+    very often) are then grouped on all columns for the exact count, after a
+    map-side partial count that collapses the copies.  Hash collisions can
+    only add candidates, never lose a copy.  NULL equals NULL throughout.
     """
     cols = raw.columns
     hashed = raw.withColumn("__row_hash", F.xxhash64(*cols))
-    keys = [c for c in (INDEX_COLUMN,) if c in cols] + ["__row_hash"]
     candidates = (
-        hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).drop("n")
+        hashed.groupBy("__row_hash")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+        .select("__row_hash")
     )
-    cond = [hashed[k].eqNullSafe(candidates[k]) for k in keys]
     return (
-        hashed.join(candidates, cond, "left_semi")
+        hashed.join(candidates, "__row_hash", "left_semi")
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
