@@ -13,8 +13,11 @@ Two sinks are used:
   own commit log makes every micro-batch land exactly once.
 * Aggregates run in update mode and write each micro-batch's changed rows to
   their own folder ``batch_id=<n>`` of a change log, replacing that folder if
-  the batch is ever replayed after a failure.  :func:`current_view` reads the
-  latest row per key from the change log.  State holds one row per key
+  the batch is ever replayed after a failure.  Every ``snapshot_every``
+  batches the full current result is also written to
+  ``_snapshots/upto=<n>``.  :func:`current_view` reads the latest snapshot
+  and only the change folders after it, so reading stays cheap however long
+  the stream runs, and nothing is ever deleted.  State holds one row per key
   (an hour, a status code, a host), never raw rows.
 """
 
@@ -35,6 +38,11 @@ from accesslens.operators.topk import top_k
 from accesslens.schema import CLEAN_SCHEMA, RAW_SCHEMA
 
 BATCH_ID = "batch_id"
+SNAPSHOTS = "_snapshots"
+UPTO = "upto"
+
+# Micro-batches between two snapshots of an aggregate's current result.
+DEFAULT_SNAPSHOT_EVERY = 50
 
 
 def read_raw_stream(
@@ -80,17 +88,28 @@ def append_clean_rows(
 
 
 def write_changes(
-    aggregated: DataFrame, changelog: str, checkpoint: str, once: bool = True
+    aggregated: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    keys: Sequence[str] = (),
+    once: bool = True,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start keeping a streaming aggregate current in the change log ``changelog``.
 
     Each micro-batch writes the rows it changed to ``changelog/batch_id=<n>``
     with overwrite, so replaying a batch after a failure rewrites the same
-    rows instead of adding them again.
+    rows instead of adding them again.  After every ``snapshot_every``-th
+    batch it also writes the whole current result (one row per ``keys``
+    value) to ``changelog/_snapshots/upto=<n>``, again by overwrite.
     """
+    schema = aggregated.schema
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{changelog}/{BATCH_ID}={batch_id}")
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            view = current_view(changed.sparkSession, changelog, keys, schema)
+            view.write.mode("overwrite").parquet(f"{changelog}/{SNAPSHOTS}/{UPTO}={batch_id}")
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -101,6 +120,15 @@ def write_changes(
     return writer.start()
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+
+
 def current_view(
     spark: SparkSession,
     changelog: str,
@@ -109,21 +137,34 @@ def current_view(
 ) -> DataFrame:
     """The latest value of every key in a change log (one row per key).
 
-    An aggregate on the change log: per key, the row of the highest batch
-    id.  With no keys the change log holds one global row.  Before the first
-    micro-batch there is no change log yet; with ``schema`` (the aggregate's
-    columns) the view is then empty instead of an error.
+    Reads the latest snapshot, if any, and the change folders after it; per
+    key, the row of the highest batch wins.  With no keys the change log
+    holds one global row.  Before the first micro-batch there is no change
+    log yet; with ``schema`` (the aggregate's columns) the view is then empty
+    instead of an error.
     """
-    try:
-        log = spark.read.parquet(changelog)
-    except AnalysisException as err:
-        if schema is None or "PATH_NOT_FOUND" not in str(err):
-            raise
-        empty = spark.createDataFrame([], schema)
-        log = empty.withColumn(BATCH_ID, F.lit(0))
+    parts = []
+    snapshots = _read_or_none(spark, f"{changelog}/{SNAPSHOTS}")
+    latest = snapshots.agg(F.max(UPTO)).first()[0] if snapshots is not None else None
+    changes = _read_or_none(spark, changelog)
+    if latest is not None:
+        snap = spark.read.parquet(f"{changelog}/{SNAPSHOTS}/{UPTO}={latest}")
+        parts.append(snap.withColumn(BATCH_ID, F.lit(latest)))
+        if changes is not None:
+            changes = changes.where(F.col(BATCH_ID) > latest)
+    if changes is not None:
+        parts.append(changes)
+    if not parts:
+        if schema is None:
+            raise FileNotFoundError(changelog)
+        parts.append(spark.createDataFrame([], schema).withColumn(BATCH_ID, F.lit(0)))
+    log = parts[0]
+    for p in parts[1:]:
+        log = log.unionByName(p.withColumn(BATCH_ID, F.col(BATCH_ID).cast("int")))
+    log = log.withColumn(BATCH_ID, F.col(BATCH_ID).cast("int"))
     values = [c for c in log.columns if c not in keys and c != BATCH_ID]
-    latest = F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("v")
-    grouped = log.groupBy(*keys).agg(latest) if keys else log.agg(latest)
+    latest_row = F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("v")
+    grouped = log.groupBy(*keys).agg(latest_row) if keys else log.agg(latest_row)
     return grouped.select(*keys, "v.*")
 
 
@@ -133,8 +174,9 @@ def _aggregate_job(
     changelog: str,
     checkpoint: str,
     keys: Sequence[str],
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> DataFrame:
-    _run(write_changes(aggregated, changelog, checkpoint))
+    _run(write_changes(aggregated, changelog, checkpoint, keys, snapshot_every=snapshot_every))
     return current_view(spark, changelog, keys, aggregated.schema)
 
 
@@ -151,27 +193,39 @@ def stream_clean_log(
 
 
 def stream_traffic_by_hour(
-    spark: SparkSession, raw: DataFrame, changelog: str, checkpoint: str
+    spark: SparkSession,
+    raw: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Requests per hour of day (NULL times as one group), kept current."""
     agg = clean_log(raw).groupBy(hour_of_day("datetime").alias("hour")).agg(_count())
-    view = _aggregate_job(spark, agg, changelog, checkpoint, ["hour"])
+    view = _aggregate_job(spark, agg, changelog, checkpoint, ["hour"], snapshot_every)
     return view.orderBy(F.col("hour").asc_nulls_first())
 
 
 def stream_status_distribution(
-    spark: SparkSession, raw: DataFrame, changelog: str, checkpoint: str
+    spark: SparkSession,
+    raw: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Requests per status code with class labels, kept current."""
     agg = clean_log(raw).groupBy("response").agg(_count())
-    view = _aggregate_job(spark, agg, changelog, checkpoint, ["response"])
+    view = _aggregate_job(spark, agg, changelog, checkpoint, ["response"], snapshot_every)
     return view.withColumn("status_class", status_class("response")).orderBy(
         F.col("response").asc_nulls_first()
     )
 
 
 def stream_requests_per_hour_window(
-    spark: SparkSession, raw: DataFrame, changelog: str, checkpoint: str
+    spark: SparkSession,
+    raw: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Requests per one-hour event-time window, late rows included.
 
@@ -183,12 +237,17 @@ def stream_requests_per_hour_window(
     flat = agg.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests"
     )
-    view = _aggregate_job(spark, flat, changelog, checkpoint, ["window_start"])
+    view = _aggregate_job(spark, flat, changelog, checkpoint, ["window_start"], snapshot_every)
     return view.select("window_start", "window_end", "requests").orderBy("window_start")
 
 
 def stream_top_error_hosts(
-    spark: SparkSession, raw: DataFrame, changelog: str, checkpoint: str, k: int = 10
+    spark: SparkSession,
+    raw: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    k: int = 10,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> DataFrame:
     """The ``k`` hosts with the most error responses, kept current.
 
@@ -196,16 +255,20 @@ def stream_top_error_hosts(
     the current counts.
     """
     agg = clean_log(raw).where(is_error("response")).groupBy("host").agg(_count("errors"))
-    view = _aggregate_job(spark, agg, changelog, checkpoint, ["host"])
+    view = _aggregate_job(spark, agg, changelog, checkpoint, ["host"], snapshot_every)
     return top_k(view, [F.desc("errors"), F.asc("host")], k)
 
 
 def stream_cleaning_report(
-    spark: SparkSession, raw: DataFrame, changelog: str, checkpoint: str
+    spark: SparkSession,
+    raw: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Rows arrived, rows kept, rows removed and percent removed, kept current."""
     agg = raw.agg(_count("rows_in"), F.count_if(has_required()).alias("rows_out"))
-    view = _aggregate_job(spark, agg, changelog, checkpoint, [])
+    view = _aggregate_job(spark, agg, changelog, checkpoint, [], snapshot_every)
     # One row even before any file has arrived.
     totals = view.agg(
         F.coalesce(F.sum("rows_in"), F.lit(0)).alias("rows_in"),

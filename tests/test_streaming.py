@@ -114,3 +114,21 @@ def test_streams_before_any_file_arrives(spark, tmp_path):
     raw = log_stream.read_raw_stream(spark, str(landing), "parquet")
     rows = log_stream.stream_clean_log(spark, raw, str(tmp_path / "e"), str(tmp_path / "f"))
     assert rows.collect() == []
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_snapshots_give_the_same_views(spark, tmp_path, every):
+    landing, out, ck = (str(tmp_path / p) for p in ("landing", "out", "ck"))
+    for i, rows in enumerate(ARRIVALS, start=1):
+        _land(spark, landing, i, rows)
+        raw = log_stream.read_raw_stream(spark, landing, "parquet", max_files_per_trigger=1)
+        got = log_stream.stream_top_error_hosts(spark, raw, out, ck, snapshot_every=every).collect()
+        expected = topk.top_error_hosts(clean_log(_all_raw(spark, i))).collect()
+        assert_rows_equal(got, expected, ordered=True)
+        raw = log_stream.read_raw_stream(spark, landing, "parquet", max_files_per_trigger=1)
+        hours = log_stream.stream_cleaning_report(
+            spark, raw, out + "-loss", ck + "-loss", snapshot_every=every
+        ).collect()
+        assert_rows_equal(hours, cleaning_report(_all_raw(spark, i)).collect())
+    snapshots = sorted(p.name for p in (tmp_path / "out" / "_snapshots").iterdir())
+    assert snapshots and all(name.startswith("upto=") for name in snapshots)
