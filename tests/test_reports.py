@@ -284,3 +284,48 @@ def test_hour_labels_are_integer_hours_without_missing_times(spark):
     df = jobs.clean(spark, warehouse("sf0.01"))
     by_hour = [(f"{r.hour:02d}", r.requests) for r in agg.traffic_by_hour(df).collect() if r.hour is not None]
     assert [tuple(r) for r in agg.traffic_by_hour_label(df).collect()] == by_hour
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_approximate_jobs_stay_within_bounds_on_real_tables(spark, data):
+    from pyspark.sql import functions as F
+
+    from accesslens.plans import jobs
+    from conftest import warehouse
+
+    folder = warehouse(data)
+    exact = jobs.distinct_clients_and_urls(spark, folder).first()
+    approx = jobs.approx_distinct_clients_and_urls(spark, folder).first()
+    assert approx.requests == exact.requests
+    assert approx.distinct_hosts == pytest.approx(exact.distinct_hosts, rel=0.05)
+    assert approx.distinct_urls == pytest.approx(exact.distinct_urls, rel=0.05)
+
+    counts = {
+        r.url: r.n
+        for r in jobs.clean(spark, folder).groupBy("url").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    n = sum(counts.values())
+    ranked = sorted(counts.values(), reverse=True)
+    kth = ranked[min(10, len(ranked)) - 1]
+    got = jobs.approx_top_urls(spark, folder).collect()
+    assert len(got) == min(10, len(counts))
+    for row in got:
+        assert abs(row.requests - counts[row.url]) <= 0.001 * n
+        assert counts[row.url] >= kth - 0.002 * n
+    returned = {r.url for r in got}
+    assert all(u in returned for u, c in counts.items() if c > kth + 0.002 * n)
+
+
+def test_query_log_job_runs_sql_on_the_request_table(spark):
+    from pyspark.sql import functions as F
+
+    from accesslens.plans import jobs
+    from conftest import assert_rows_equal, warehouse
+
+    folder = warehouse("sf0.01")
+    expected = (
+        jobs.archive(spark, folder)
+        .groupBy("method")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("response") >= 400).alias("errors"))
+    )
+    assert_rows_equal(jobs.query_log(spark, folder).collect(), expected.collect())
