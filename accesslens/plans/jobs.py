@@ -362,7 +362,8 @@ def query_log(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def traffic_reports(spark: SparkSession, warehouse: str) -> DataFrame:
     """The ten traffic reports on the reloaded export, summarized."""
-    return reports.traffic_reports_summary(reloaded_export(spark, warehouse))
+    path = table_path(warehouse, "cleaned_export")
+    return reports.traffic_reports_from_export(spark, path, fmt="parquet")[1]
 
 
 def history_daily_traffic(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -16,6 +16,7 @@ from accesslens.functions import is_error, is_success, resource_type, status_cla
 from accesslens.operators import aggregates as agg
 from accesslens.operators import topk
 from accesslens.sources.catalog import query_log, read_log_table
+from accesslens.sources.files import read_clean_log
 from accesslens.sources.storage import shared_root
 
 _SQL_DIR = Path(__file__).with_name("sql")
@@ -166,6 +167,19 @@ def traffic_reports_summary(df: DataFrame) -> DataFrame:
     return summarize(traffic_reports(df), {n: c for n, _, c in TRAFFIC_REPORTS}, "report")
 
 
+def traffic_reports_from_export(
+    spark: SparkSession, path: str, fmt: str = "csv"
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Reload a clean export at ``path`` with its clean types and run the ten reports.
+
+    Returns the report tables keyed by name and their summary (report,
+    rows, total).  Status and size are typed as integers and the datetime
+    as a ``timestamp_ntz`` whatever the file holds, and no row is dropped.
+    """
+    tables = traffic_reports(read_clean_log(spark, path, fmt))
+    return tables, summarize(tables, {n: c for n, _, c in TRAFFIC_REPORTS}, "report")
+
+
 def sql_report_text(name: str) -> str:
     """The Spark SQL text of one of the five SQL reports."""
     return (_SQL_DIR / f"{name}.sql").read_text()
