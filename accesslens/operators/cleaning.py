@@ -99,16 +99,21 @@ def typed_with_keep_flag(raw: DataFrame, tz: str = "UTC", flag: str = "keep") ->
     )
 
 
+# Clean columns that stay text.
+TEXT_COLUMNS = ("host", "time", "method", "url")
+
+
 def enforce_types(df: DataFrame) -> DataFrame:
     """Give a reloaded clean log its clean types without dropping any row.
 
     ``response`` and ``bytes`` take the lenient integer rule (so ``-`` gives
     NULL here) and ``datetime`` accepts ``yyyy-MM-dd HH:mm:ss`` text with a
-    space or ``T``, an optional fraction and surrounding spaces.  Columns
-    that already carry the clean type pass unchanged.
+    space or ``T``, an optional fraction and surrounding spaces.  Host,
+    time, method and url are text.  Columns that already carry the clean
+    type pass unchanged.
     """
     types = dict(df.dtypes)
-    changes = {}
+    changes = {c: F.col(c).cast("string") for c in TEXT_COLUMNS if types.get(c) != "string"}
     if types.get("response") != "int":
         changes["response"] = lenient_int(F.col("response").cast("string"), "int")
     if types.get("bytes") != "bigint":
