@@ -274,6 +274,44 @@ def daily_traffic(df: DataFrame) -> DataFrame:
     )
 
 
+def error_burst_hours(df: DataFrame, factor: int = 2, min_errors: int = 5) -> DataFrame:
+    """Calendar hours whose error share is at least ``factor`` times their day's.
+
+    Per day and hour: requests, errors and error percent, next to the day's
+    error percent; an hour is kept when it has at least ``min_errors``
+    errors and its error share is at least ``factor`` times the day's,
+    compared exactly on the counts.  The day totals are a window over the
+    at most 24 hourly rows of each day, after the one aggregation shuffle.
+    """
+    hourly = (
+        df.where(F.col("datetime").isNotNull())
+        .groupBy(F.to_date("datetime").alias("log_date"), hour_of_day("datetime").alias("hour"))
+        .agg(_count(), _errors())
+    )
+    day = Window.partitionBy("log_date")
+    with_day = hourly.withColumns(
+        {
+            "day_requests": F.sum("requests").over(day),
+            "day_errors": F.sum("errors").over(day),
+        }
+    )
+    burst = (F.col("errors") >= min_errors) & (
+        F.col("errors") * F.col("day_requests") >= F.col("day_errors") * F.col("requests") * factor
+    )
+    return (
+        with_day.where(burst)
+        .select(
+            "log_date",
+            "hour",
+            "requests",
+            "errors",
+            percent("errors", "requests", 2).alias("error_pct"),
+            percent("day_errors", "day_requests", 2).alias("day_error_pct"),
+        )
+        .orderBy("log_date", "hour")
+    )
+
+
 def requests_per_hour_series(df: DataFrame) -> DataFrame:
     """Requests per calendar hour ``[window_start, window_end)``; rows without a time go."""
     return (
@@ -490,3 +528,16 @@ SELECT date_trunc('hour', datetime) AS window_start,
        CAST(count(*) AS BIGINT) AS requests
 FROM clean_log WHERE datetime IS NOT NULL GROUP BY 1, 2 ORDER BY 1
 """
+
+ERROR_BURST_HOURS_SQL = f"""
+SELECT log_date, hour, requests, errors,
+       {_pct_sql('errors', 'requests', 2)} AS error_pct,
+       {_pct_sql('day_errors', 'day_requests', 2)} AS day_error_pct
+FROM (SELECT *, sum(requests) OVER (PARTITION BY log_date) AS day_requests,
+             sum(errors) OVER (PARTITION BY log_date) AS day_errors
+      FROM (SELECT CAST(datetime AS DATE) AS log_date, {_HOUR} AS hour, {_N} AS requests,
+                   {_ERR} AS errors
+            FROM clean_log WHERE datetime IS NOT NULL GROUP BY 1, 2))
+WHERE errors >= 5 AND CAST(errors AS HUGEINT) * day_requests >= CAST(day_errors AS HUGEINT) * requests * 2
+ORDER BY log_date, hour
+"""

@@ -311,6 +311,11 @@ def daily_traffic(spark: SparkSession, warehouse: str) -> DataFrame:
     return agg.daily_traffic(clean(spark, warehouse))
 
 
+def error_burst_hours(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Hours whose error share is at least twice their day's."""
+    return agg.error_burst_hours(clean(spark, warehouse))
+
+
 def requests_per_hour_series(spark: SparkSession, warehouse: str) -> DataFrame:
     """Requests per calendar hour."""
     return agg.requests_per_hour_series(clean(spark, warehouse))

@@ -76,6 +76,7 @@ CASES = {
     "row_count": (jobs.row_count, agg.ROW_COUNT_SQL, False),
     "url_status_mix": (jobs.url_status_mix, agg.URL_STATUS_MIX_SQL, False),
     "host_sessions": (jobs.host_sessions, sessions.HOST_SESSIONS_SQL, False),
+    "error_burst_hours": (jobs.error_burst_hours, agg.ERROR_BURST_HOURS_SQL, True),
     "status_share": (jobs.status_share, agg.STATUS_SHARE_SQL, True),
     "traffic_by_hour_label": (jobs.traffic_by_hour_label, agg.TRAFFIC_BY_HOUR_LABEL_SQL, True),
     "sql_reports": (jobs.sql_reports, reports.SQL_REPORTS_SQL, False),

@@ -25,7 +25,7 @@ BATCH_JOBS = [
     "resource_type_summary", "bytes_by_status", "daily_traffic", "distinct_clients_and_urls",
     "approx_distinct_clients_and_urls", "status_share", "traffic_by_hour_label", "sql_reports",
     "query_log", "traffic_reports", "history_daily_traffic", "row_count", "cleaning_report",
-    "requests_per_hour_series", "url_status_mix", "host_sessions",
+    "requests_per_hour_series", "url_status_mix", "host_sessions", "error_burst_hours",
 ]
 
 

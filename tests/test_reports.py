@@ -329,3 +329,25 @@ def test_query_log_job_runs_sql_on_the_request_table(spark):
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("response") >= 400).alias("errors"))
     )
     assert_rows_equal(jobs.query_log(spark, folder).collect(), expected.collect())
+
+
+def test_error_burst_hours_boundaries(spark):
+    day = [T(2025, 10, 1, h, 0) for h in range(3)]
+    rows = []
+    # Hour 0: 5 errors out of 10 (50%); hour 1: 0 of 10; hour 2: 4 errors of 4.
+    rows += [("h", "/", 500, 1, day[0])] * 5 + [("h", "/", 200, 1, day[0])] * 5
+    rows += [("h", "/", 200, 1, day[1])] * 10
+    rows += [("h", "/", 404, 1, day[2])] * 4
+    got = [tuple(r) for r in agg.error_burst_hours(clean_rows(spark, rows)).collect()]
+    # The day: 9 errors of 24 (37.5%); hour 0 is under twice that, hour 2 has
+    # too few errors.
+    assert got == []
+    got = [tuple(r) for r in agg.error_burst_hours(clean_rows(spark, rows), factor=1, min_errors=4).collect()]
+    assert got == [(day[0].date(), 0, 10, 5, 50.0, 37.5), (day[2].date(), 2, 4, 4, 100.0, 37.5)]
+
+
+def test_error_burst_hours_found_in_real_traffic(spark):
+    from accesslens.plans import jobs
+    from conftest import warehouse
+
+    assert jobs.error_burst_hours(spark, warehouse("sf0.01")).count() > 0
