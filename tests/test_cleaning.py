@@ -248,3 +248,26 @@ def test_column_audit_counts(spark):
     assert audit["response"] == (1, 0, 1)
     assert audit["bytes"] == (0, 1, 1)
     assert audit["method"] == (1, 0, 0)
+
+
+def test_local_hours_follow_the_daylight_saving_change(spark):
+    # 2025-11-02 05:59:59 UTC is 01:59:59 EDT; one second later it is 01:00:00 EST.
+    raw = _raw(
+        spark,
+        [
+            ("0", "h", "1762063199", "GET", "/", "200", "1"),
+            ("1", "h", "1762063200", "GET", "/", "200", "1"),
+            ("2", "h", "1762066800", "GET", "/", "200", "1"),
+        ],
+    )
+    hours = agg.traffic_by_hour(clean_log(raw, tz="America/New_York")).collect()
+    assert [tuple(r) for r in hours] == [(1, 2), (2, 1)]
+
+
+def test_errors_have_no_upper_bound_but_classes_do(spark):
+    codes = ["199", "200", "299", "300", "399", "400", "499", "500", "599", "600"]
+    raw = _raw(spark, [(str(i), "h", "1", "GET", "/", c, "1") for i, c in enumerate(codes)])
+    summary = agg.traffic_summary(clean_log(raw)).first()
+    assert (summary.successes, summary.errors) == (2, 5)
+    classes = {r.response: r.status_class for r in agg.status_distribution(clean_log(raw)).collect()}
+    assert classes[199] == classes[600] == "Otro"
