@@ -351,3 +351,27 @@ def test_error_burst_hours_found_in_real_traffic(spark):
     from conftest import warehouse
 
     assert jobs.error_burst_hours(spark, warehouse("sf0.01")).count() > 0
+
+
+def test_doubling_the_log_doubles_counts_and_keeps_shares(spark):
+    from pyspark.sql import functions as F
+
+    from accesslens.operators.cleaning import clean_log
+    from accesslens.operators.profiling import duplicate_rows_report
+    from accesslens.plans import jobs
+    from conftest import warehouse
+
+    raw = jobs.raw_log(spark, warehouse("sf0.01"))
+    shifted = raw.withColumn(
+        "_c0", (F.col("_c0").try_cast("bigint") + F.lit(10**9)).cast("string")
+    )
+    both = raw.unionByName(shifted)
+    one, two = clean_log(raw), clean_log(both)
+    s1, s2 = agg.traffic_summary(one).first(), agg.traffic_summary(two).first()
+    assert (s2.requests, s2.errors, s2.total_bytes) == (2 * s1.requests, 2 * s1.errors, 2 * s1.total_bytes)
+    assert (s2.success_pct, s2.error_pct) == (s1.success_pct, s1.error_pct)
+    t1 = [(r.url, 2 * r.requests) for r in topk.top_urls(one).collect()]
+    assert [tuple(r) for r in topk.top_urls(two).collect()] == t1
+    share1 = [(r.response, r.pct) for r in agg.status_share(one).collect()]
+    assert [(r.response, r.pct) for r in agg.status_share(two).collect()] == share1
+    assert duplicate_rows_report(both).count() == 2 * duplicate_rows_report(raw).count()
