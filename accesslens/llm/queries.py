@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import bpe, exact_dedup, jaccard_join, mixing, quality, warc
+from accesslens.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    fingerprints,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    quality,
+    secrets,
+    warc,
+)
 from accesslens.sources.storage import new_location
 
 TOKENIZER = "word_bpe_49k.json"
@@ -72,3 +83,36 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents joined by the share of 4-word shingles they have in common."""
     return jaccard_join.jaccard_groups(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Training text of each conversation that is not the start of a longer one."""
+    return chat.chat_texts(table(spark, folder, "conversations"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of each document repeat, nearly or exactly, a line that stays elsewhere."""
+    found = line_dedup.line_duplicates(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", F.size("dropped").alias("n_dropped"), "dropped")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited text, and how alike they are."""
+    found = fingerprints.fingerprints(table(spark, folder, "documents"))
+    edited = F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256")
+    return found.select(
+        "doc_id", "n_chars", edited, "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and other random strings."""
+    docs = table(spark, folder, "documents")
+    found = secrets.secret_spans(docs, secrets.train(secrets.labelled_strings(docs)))
+    of_kind = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long") for k in range(3)]
+    return found.select(
+        "row.doc_id",
+        *(n.alias(f"n_{kind}") for n, kind in zip(of_kind, secrets.KINDS)),
+        F.sha2(secrets.written(F.col("known")), 256).alias("base_sha256"),
+        secrets.written(F.sort_array(F.concat("known", "random"))).alias("spans"),
+    )
