@@ -6,14 +6,16 @@ pair of documents shares.  Only blocks of that product that can hold a linked
 pair are computed:
 
 1.  Documents with the same set of n-grams are one row.
-2.  Two sets that overlap by the wanted share must have one of their rarest
+2.  Two sets that overlap by the wanted share must have some of their rarest
     n-grams in common, so a row is listed under those alone (its size and the
     threshold tell how many).  Frequent n-grams come last in that order.
-3.  The rows listed under an n-gram meet at the smallest of them.  This gives
-    as many (centre, row) entries as there are listings, never one per pair.
-4.  The rows around a centre form the blocks that are multiplied, a slab of
-    columns at a time.  Pairs below the bound that their sizes set are
-    discarded, and a spanning forest of the others is handed on.
+3.  Overlaps are first counted within the lists.  Pairs that share fewer of
+    their rarest n-grams than their sizes ask for are discarded.  A long list,
+    which only copies of one text or passage make, is taken as a whole: its
+    rows are tied to one of them, never to each other.
+4.  Rows tied together form the blocks that are multiplied, a slab of columns
+    at a time.  Pairs below the bound that their sizes set are discarded, and
+    a spanning forest of the others is handed on.
 """
 
 from __future__ import annotations
@@ -30,11 +32,15 @@ from accesslens.llm.hashing import mix, shingle_sets, slices
 from accesslens.llm.tables import stored
 
 #: Rows of a block of the product; a task multiplies two blocks at most.
-BLOCK_ROWS = 256
+BLOCK_ROWS = 1024
 #: Columns of the slabs in which a block's overlaps are counted.
 SLAB_COLUMNS = 2048
+#: Pairs are counted in lists up to this length; the rows of longer ones are all tied together.
+LONG_LIST = 128
 #: Most frequent n-grams that are known to every task.  They only shape the order.
 COMMON_NGRAMS = 500_000
+#: N-grams that a task counts at once.
+COUNTED_NGRAMS = 8_000_000
 
 
 def jaccard_groups(
@@ -66,7 +72,7 @@ def jaccard_groups(
         ),
         "jaccard-profiles",
     )
-    cells = stored(_cells(profile), "jaccard-cells")
+    cells = stored(_cells(connected_components(_ties(profile, percent))), "jaccard-cells")
     links = (
         _with_texts(cells, profile, rows)
         .repartition("centre", "i", "j")
@@ -102,19 +108,22 @@ def without_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _common_ngrams(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams, sorted by hash, with their counts.
 
-    Counts are sums over all documents of what repeats within a batch.  They
-    need not be exact: any order that all documents share is a valid one.
+    Counts are sums over all documents of what repeats among the n-grams that a
+    task counts at once.  They need not be exact: any order that all documents
+    share is a valid one.
     """
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, size = [], 0
         for batch in batches:
             texts = batch["text"].tolist()
             for part in slices(texts):
-                found, counts = np.unique(
-                    np.concatenate([*shingle_sets(texts[part], words)]), return_counts=True
-                )
-                often = counts > 1
-                yield pd.DataFrame({"ngram": found[often].view(np.int64), "n": counts[often]})
+                seen += shingle_sets(texts[part], words)
+                size += sum(map(len, seen[-len(texts[part]) :]))
+                if size > COUNTED_NGRAMS:
+                    yield _repeats(seen)
+                    seen, size = [], 0
+        yield _repeats(seen)
 
     top = (
         rows.select("text")
@@ -131,6 +140,11 @@ def _common_ngrams(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]
     return ngrams[order], counts[order]
 
 
+def _repeats(sets: list[np.ndarray]) -> pd.DataFrame:
+    found, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+    return pd.DataFrame({"ngram": found[counts > 1].view(np.int64), "n": counts[counts > 1]})
+
+
 def _set_key(ngrams: np.ndarray) -> int:
     """A hash of a whole set of n-grams."""
     total = np.add.reduce(mix(ngrams ^ np.uint64(len(ngrams))))
@@ -167,83 +181,117 @@ def _profiles(
             )
 
 
-def _cells(profile: DataFrame) -> DataFrame:
-    """Which rows meet around which centre, and in which blocks (i, j) of its product."""
-    listed = profile.where("rare is not null").select("set_key", F.explode("rare").alias("ngram"))
-    around = (
-        listed.withColumn("centre", F.min("set_key").over(Window.partitionBy("ngram")))
-        .where("centre != set_key")
-        .select("centre", "set_key")
-        .distinct()
+def _ties(profile: DataFrame, percent: int) -> DataFrame:
+    """Pairs of rows that tie together all rows that may be linked."""
+    under = Window.partitionBy("ngram")
+    lists = stored(
+        profile.where("rare is not null")
+        .select("set_key", "n_shingles", F.explode("rare").alias("ngram"))
+        .select("*", F.count("*").over(under).alias("length"), F.min("set_key").over(under).alias("low"))
+        .withColumn("high", F.max("set_key").over(under))
+        .where("low < high")
+        .drop("high")
+        .distinct(),
+        "jaccard-lists",
+    )
+    short = lists.where(F.col("length") <= LONG_LIST)
+    left = short.select("ngram", F.col("set_key").alias("a"), F.col("n_shingles").alias("m"))
+    right = short.select("ngram", F.col("set_key").alias("b"), F.col("n_shingles").alias("n"))
+    near = f"a < b AND 100 * least(m, n) >= {percent} * greatest(m, n)"
+    # Beyond the lists, a pair shares no more than what one of its rows has left.
+    wanted = f"ceil({percent} * (m + n) / {100 + percent}) - ceil({percent} * greatest(m, n) / 100) + 1"
+    pairs = (
+        left.join(right, "ngram")
+        .where(near)
+        .groupBy("a", "b", "m", "n")
+        .count()
+        .where(F.col("count") >= F.expr(wanted))
+        .select("a", "b")
+    )
+    return pairs.union(lists.where(F.col("length") > LONG_LIST).select("low", "set_key"))
+
+
+def _cells(tied: DataFrame) -> DataFrame:
+    """Rows tied together (a centre), and in which blocks (i, j) of their product each is."""
+    sizes = tied.groupBy(F.col("component").alias("centre")).agg(
+        F.ceil((F.count("*") + 1) / BLOCK_ROWS).cast("int").alias("blocks")
     )
-    sizes = around.groupBy("centre").agg(F.ceil((F.count("*") + 1) / BLOCK_ROWS).cast("int").alias("blocks"))
-    members = around.join(sizes, "centre").union(sizes.select("centre", F.col("centre").alias("set_key"), "blocks"))
+    members = tied.select(F.col("component").alias("centre"), F.col("node").alias("set_key")).join(sizes, "centre")
+    members = members.union(sizes.select("centre", F.col("centre").alias("set_key"), "blocks"))
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda k: F.struct(F.least(k, "own").alias("i"), F.greatest(k, "own").alias("j")),
     )
-    return members.withColumn("own", own).select("centre", "set_key", F.inline(pairs))
+    return members.withColumn("own", own).select("centre", "set_key", "own", F.inline(pairs))
 
 
 def _with_texts(cells: DataFrame, profile: DataFrame, rows: DataFrame) -> DataFrame:
     """Each row of a cell with one text that has its set of n-grams."""
-    needed = profile.where("set_key is not null").groupBy("set_key").agg(F.min("row_key").alias("row_key"))
-    needed = needed.join(cells.select("set_key").distinct(), "set_key", "left_semi")
-    texts = rows.select("row_key", "text").join(needed, "row_key")
-    return cells.join(texts.select("set_key", "text"), "set_key")
+    sources = profile.where("set_key is not null").groupBy("set_key").agg(F.min("row_key").alias("row_key"))
+    return rows.select("row_key", "text").join(cells.join(sources, "set_key"), "row_key")
 
 
 def _links(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
     """Multiply the cells of a partition, which come one after another."""
-    cell, sets = None, {}
+    cell, blocks = None, ({}, {})
     for batch in batches:
         texts = batch["text"].tolist()
         found = (s for part in slices(texts) for s in shingle_sets(texts[part], words))
-        for *where, key, ngrams in zip(batch["centre"], batch["i"], batch["j"], batch["set_key"], found):
-            if where != cell:
-                yield _forest(sets, percent)
-                cell, sets = where, {}
+        where = batch[["centre", "i", "j"]].itertuples(index=False, name=None)
+        for here, own, key, ngrams in zip(where, batch["own"], batch["set_key"], found):
+            if here != cell:
+                yield _forest(*blocks, percent)
+                cell, blocks = here, ({}, {})
             if _set_key(ngrams) == key:  # another row may share the id of the wanted one
-                sets[key] = ngrams
-    yield _forest(sets, percent)
+                blocks[own != here[1]][key] = ngrams
+    yield _forest(*blocks, percent)
+
 
+def _forest(left: dict[int, np.ndarray], right: dict[int, np.ndarray], percent: int) -> pd.DataFrame:
+    """Links that connect what the pairs above the threshold connect.
 
-def _forest(sets: dict[int, np.ndarray], percent: int) -> pd.DataFrame:
-    """Links that connect what the pairs of ``sets`` above the threshold connect."""
-    keys, sizes = [*sets], np.array([len(s) for s in sets.values()], dtype=np.int64)
-    edges = []
+    Pairs are those of a row of each block, or all of ``left`` where it is alone.
+    """
+    keys, edges = [*left, *right], []
     if len(keys) > 1:
-        shared = _overlaps([*sets.values()])
-        linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-        left = np.ones(len(keys), dtype=bool)
+        sets = [*left.values(), *right.values()]
+        sizes = np.array([len(s) for s in sets], dtype=np.float32)
+        rows, columns = slice(0, len(left)), slice(len(left) if right else 0, len(keys))
+        shared = _overlaps(sets, rows, columns)
+        near = 100 * shared >= percent * (sizes[rows, None] + sizes[None, columns] - shared)
+        linked = np.zeros((len(keys), len(keys)), dtype=bool)
+        linked[rows, columns] = near
+        linked[columns, rows] |= near.T
+        open_ = np.ones(len(keys), dtype=bool)
         for root in range(len(keys)):
-            front = [root] if left[root] else []
-            left[root] = False
+            front = [root] if open_[root] else []
+            open_[root] = False
             while front:
-                near = np.flatnonzero(linked[front.pop()] & left)
-                left[near] = False
-                edges += [(keys[root], keys[k]) for k in near]
-                front += near.tolist()
+                found = np.flatnonzero(linked[front.pop()] & open_)
+                open_[found] = False
+                edges += [(keys[root], keys[k]) for k in found]
+                front += found.tolist()
     return pd.DataFrame(edges, columns=["a", "b"], dtype=np.int64)
 
 
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """How many n-grams each pair of sets shares: the incidence matrix times its transpose."""
+def _overlaps(sets: list[np.ndarray], rows: slice, columns: slice) -> np.ndarray:
+    """How many n-grams the sets in ``rows`` share with those in ``columns``.
+
+    That is the incidence matrix times its transpose.  Sums are exact up to
+    2^24 shared n-grams; n-grams of one set only are left out, and the
+    overlap of a set with itself does not matter.
+    """
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, ngram, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts > 1
-    number = np.cumsum(shared) - 1
-    row, column = row[shared[column]], number[column[shared[column]]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    total = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    row, ngram = row[shared[ngram]], (np.cumsum(shared) - 1)[ngram[shared[ngram]]]
+    order = np.argsort(ngram, kind="stable")
+    row, ngram = row[order], ngram[order]
+    total = np.zeros((len(sets[rows]), len(sets[columns])), dtype=np.float32)
     starts = np.arange(0, shared.sum(), SLAB_COLUMNS)
-    for start, lo, hi in zip(starts, np.searchsorted(column, starts), np.searchsorted(column, starts + SLAB_COLUMNS)):
-        width = min(SLAB_COLUMNS, column[hi - 1] - start + 1)
-        slab = np.zeros((len(sets), width), dtype=np.float32)
-        slab[row[lo:hi], column[lo:hi] - start] = 1
-        total += slab @ slab.T
-    total = total.astype(np.int64)
-    np.fill_diagonal(total, [len(s) for s in sets])
+    for start, lo, hi in zip(starts, np.searchsorted(ngram, starts), np.searchsorted(ngram, starts + SLAB_COLUMNS)):
+        slab = np.zeros((len(sets), min(SLAB_COLUMNS, ngram[hi - 1] - start + 1)), dtype=np.float32)
+        slab[row[lo:hi], ngram[lo:hi] - start] = 1
+        total += slab[rows] @ slab[columns].T
     return total
