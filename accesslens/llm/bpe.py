@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from accesslens.llm.hashing import slices
 
 #: Encoded pieces of text that a worker remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Characters that str.split() takes for white space and Unicode does not.
 _SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 _SPACES = regex.compile(r"\p{White_Space}+")
