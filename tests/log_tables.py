@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session and DuckDB views over the test tables."""
+"""Shared helpers: DuckDB views over the test tables and comparison of rows."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import os
 from pathlib import Path
 
 import duckdb
-import pytest
-from pyspark.sql import SparkSession
 
 from accesslens.plans.jobs import over_warehouse_views, table_path
 
@@ -19,21 +17,6 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 LOG_TABLES = ("access_log", "archive_requests", "cleaned_export")
 
 
-@pytest.fixture(scope="session")
-def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("accesslens-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        # Results must not depend on the session zone; run away from UTC.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-
-
 def warehouse(name: str) -> str:
     """Folder of one test data set: sf0.001, sf0.01, sf0.1 or odd."""
     return str(Path(DATA_DIR) / name)

@@ -13,7 +13,7 @@ from accesslens.operators.filters import enrich_requests
 from accesslens.operators.profiling import cleaning_report, column_audit, describe_log
 from accesslens.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from accesslens.sources.files import read_raw_log
-from conftest import assert_rows_equal
+from log_tables import assert_rows_equal
 
 # A made-up raw CSV with the usual defects: repeated rows, a missing host,
 # URL and status, malformed numbers, an out-of-range status, a quoted comma

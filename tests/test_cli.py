@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from accesslens.__main__ import available_jobs, available_streams, main
-from conftest import warehouse
+from log_tables import warehouse
 
 
 def test_every_job_and_stream_is_offered():

@@ -13,7 +13,7 @@ import pytest
 from accesslens.operators import aggregates as agg
 from accesslens.operators import cleaning, filters, profiling, sessions, topk
 from accesslens.plans import jobs, reports
-from conftest import assert_rows_equal, duck_rows, warehouse
+from log_tables import assert_rows_equal, duck_rows, warehouse
 
 # (job, statement, whether row order is part of the result)
 CASES = {

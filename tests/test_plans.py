@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from accesslens.plans import jobs
-from conftest import warehouse
+from log_tables import warehouse
 
 BATCH_JOBS = [
     "clean_log", "reload_clean_log", "explore_raw_log", "column_audit", "preview_raw_log",

@@ -175,7 +175,7 @@ def test_report_counts_add_up_to_row_count(spark):
 
 def test_report_bundle_equals_dedicated_reports(spark):
     from accesslens.plans import jobs
-    from conftest import assert_rows_equal, warehouse
+    from log_tables import assert_rows_equal, warehouse
 
     for data in ("sf0.01", "odd"):
         df = jobs.reloaded_export(spark, warehouse(data))
@@ -201,7 +201,7 @@ def test_report_bundle_equals_dedicated_reports(spark):
 def test_report_bundle_summary_scans_once(spark):
     from accesslens.plans import jobs
     from accesslens.plans.reports import traffic_reports_summary
-    from conftest import warehouse
+    from log_tables import warehouse
 
     df = traffic_reports_summary(jobs.reloaded_export(spark, warehouse("sf0.01")))
     df.collect()
@@ -259,7 +259,7 @@ def test_approx_top_urls_always_gives_k_rows(spark):
 def test_sql_reports_equal_their_dataframe_twins(spark):
     from accesslens.plans import jobs
     from accesslens.plans.reports import sql_reports
-    from conftest import assert_rows_equal, warehouse
+    from log_tables import assert_rows_equal, warehouse
 
     for data in ("sf0.01", "odd"):
         table = jobs.archive(spark, warehouse(data))
@@ -279,7 +279,7 @@ def test_sql_reports_equal_their_dataframe_twins(spark):
 
 def test_hour_labels_are_integer_hours_without_missing_times(spark):
     from accesslens.plans import jobs
-    from conftest import warehouse
+    from log_tables import warehouse
 
     df = jobs.clean(spark, warehouse("sf0.01"))
     by_hour = [(f"{r.hour:02d}", r.requests) for r in agg.traffic_by_hour(df).collect() if r.hour is not None]
@@ -291,7 +291,7 @@ def test_approximate_jobs_stay_within_bounds_on_real_tables(spark, data):
     from pyspark.sql import functions as F
 
     from accesslens.plans import jobs
-    from conftest import warehouse
+    from log_tables import warehouse
 
     folder = warehouse(data)
     exact = jobs.distinct_clients_and_urls(spark, folder).first()
@@ -320,7 +320,7 @@ def test_query_log_job_runs_sql_on_the_request_table(spark):
     from pyspark.sql import functions as F
 
     from accesslens.plans import jobs
-    from conftest import assert_rows_equal, warehouse
+    from log_tables import assert_rows_equal, warehouse
 
     folder = warehouse("sf0.01")
     expected = (
@@ -348,7 +348,7 @@ def test_error_burst_hours_boundaries(spark):
 
 def test_error_burst_hours_found_in_real_traffic(spark):
     from accesslens.plans import jobs
-    from conftest import warehouse
+    from log_tables import warehouse
 
     assert jobs.error_burst_hours(spark, warehouse("sf0.01")).count() > 0
 
@@ -359,7 +359,7 @@ def test_doubling_the_log_doubles_counts_and_keeps_shares(spark):
     from accesslens.operators.cleaning import clean_log
     from accesslens.operators.profiling import duplicate_rows_report
     from accesslens.plans import jobs
-    from conftest import warehouse
+    from log_tables import warehouse
 
     raw = jobs.raw_log(spark, warehouse("sf0.01"))
     shifted = raw.withColumn(

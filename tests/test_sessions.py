@@ -7,7 +7,7 @@ import random
 
 from accesslens.operators.sessions import host_sessions
 from accesslens.schema import CLEAN_SCHEMA
-from conftest import assert_rows_equal
+from log_tables import assert_rows_equal
 
 T0 = dt.datetime(2025, 10, 1, 0, 0, 0)
 

@@ -10,7 +10,7 @@ from accesslens.operators.cleaning import clean_log
 from accesslens.operators.profiling import cleaning_report
 from accesslens.schema import RAW_SCHEMA
 from accesslens.streaming import log_stream
-from conftest import assert_rows_equal
+from log_tables import assert_rows_equal
 
 # Made-up raw files arriving in three groups; the last group holds rows that
 # are ten days late and a re-delivered copy.
