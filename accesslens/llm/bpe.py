@@ -132,13 +132,10 @@ class WordBpe:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each whole text, packed; none for null."""
-        parts = [*slices(texts)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.known.update(self.special)
-        pieces: set[str] = set()
-        for part in parts:
-            pieces.update(*map(self._pieces, texts[part]))
+        pieces = set().union(*map(self._pieces, texts))
         new = {p: [p] if p.isalpha() else self.word.findall(p) for p in pieces - self.known.keys()}
         words = [*{w for ws in new.values() for w in ws}]
         ids = dict(zip(words, self.encode_words(words)))
@@ -178,7 +175,8 @@ def codec(spark, path: str):
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(_loaded(source.value).encode(texts.tolist()), dtype=object)
+        every, tokenizer = texts.tolist(), _loaded(source.value)
+        return pd.Series([ids for part in slices(every) for ids in tokenizer.encode(every[part])], dtype=object)
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
