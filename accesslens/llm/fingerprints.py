@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,17 +38,23 @@ def one_permutation(df: DataFrame, hashes: str, out: str, bin_bits: int = BIN_BI
     def first_of_bin(h: Column, i: Column) -> Column:
         return (i == 0) | (bin_of(h) != bin_of(F.get("_sorted", i - 1)))
 
+    def own(i: Column) -> Column:
+        return F.get("_least", F.array_position("_full", i).cast("int") - 1)
+
     def filled(order: Column) -> Column:
-        own = F.array_position("_full", F.get(order, F.lit(0)))
-        donor = F.array_position("_full", F.get(F.array_intersect(order, F.col("_full")), F.lit(0)))
-        return F.get("_least", F.when(own > 0, own).otherwise(donor).cast("int") - 1)
+        # The first full bin ends the search, mostly after a few probes.
+        return F.coalesce(*(F.get("_own", F.get(order, F.lit(k))) for k in range(bins)))
 
     df = df.withColumn("_sorted", F.sort_array(hashes))
     df = df.withColumn("_least", F.filter("_sorted", first_of_bin))
     df = df.withColumn("_full", F.transform("_least", bin_of))
-    size = F.size("_least")
-    every = F.when(size == bins, F.col("_least")).when(size > 0, F.transform(probes, filled)).otherwise(F.slice("_least", 1, 0))
-    return df.withColumn(out, every).drop("_sorted", "_least", "_full")
+    # The size test spares full rows the search, and keeps Spark from moving "_full" into the loop.
+    size = F.size("_full")
+    places = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), own)
+    df = df.withColumn("_own", F.when((size > 0) & (size < bins), places).otherwise(F.col("_least")))
+    size = F.size("_own")
+    every = F.when((size > 0) & F.exists("_own", F.isnull), F.transform(probes, filled)).otherwise(F.col("_own"))
+    return df.withColumn(out, every).drop("_sorted", "_least", "_full", "_own")
 
 
 def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -59,7 +66,8 @@ def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
     df = df.withColumn("_words", F.array_remove(F.split(F.lower(text), _GAPS), ""))
     size = F.size("_words")
     shingles = F.transform(
-        F.sequence(F.lit(1), F.greatest(size - WORDS + 1, F.lit(1))), lambda i: F.xxhash64(F.slice("_words", i, WORDS))
+        F.slice("_words", F.lit(1), F.greatest(size - WORDS + 1, F.lit(1))),
+        lambda word, i: F.xxhash64(word, *(F.get("_words", i + k) for k in range(1, WORDS))),
     )
     df = df.withColumn("_hashes", F.when(size > 0, shingles).otherwise(F.array().cast("array<long>")))
     df = one_permutation(df, "_hashes", "_bins")
@@ -81,11 +89,13 @@ def packed(bins: Column) -> Column:
     return F.array_join(F.transform(bins, lambda b: F.lpad(F.lower(F.hex(b.cast("long"))), 2, "0")), "")
 
 
-def with_next(df: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
-    """Add ``next``: ``columns`` of the row with the next smaller id; the last row gets the first's.
+def with_next(df: DataFrame, id_col: str, text_col: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``derive(df)``, which adds columns made from the text, and ``next_`` columns.
 
-    Ids are cut into ranges, ordered in parallel, and only the first row of
-    each range looks across.  Rows with one id follow each other by hash.
+    Those hold the text and the derived columns of the row with the next
+    smaller id; the last row gets the first's.  Ids are cut into ranges, ordered
+    in parallel, and only the first row of each range looks across.  Rows with
+    one id follow each other by hash.
     """
     spark = df.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -93,15 +103,18 @@ def with_next(df: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     bounds = df.agg(F.percentile_approx(id_col, steps, 10 * ranges)).first()[0] or []
     place = F.size(F.filter(F.lit(sorted({*bounds})) if bounds else F.array(), lambda b: b < F.col(id_col)))
     df = df.withColumn("_range", F.when(F.col(id_col).isNull(), -1).otherwise(place))
-    df = df.withColumn("_order", F.struct(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))), F.xxhash64(*columns)))
-    value = F.struct(*columns)
-    heads = df.groupBy("_range").agg(F.max_by(value, "_order").alias("_head"))
+    df = df.withColumn("_order", F.struct(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))), F.xxhash64(text_col)))
+    heads = derive(df.groupBy("_range").agg(F.max_by(text_col, "_order").alias(text_col)))
+    columns = [c for c in heads.columns if c != "_range"]
     across = Window.orderBy(F.desc("_range"))  # one row for each range
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = heads.select("_range", F.coalesce(F.lead("_head").over(across), F.first("_head").over(whole)).alias("_head"))
-    follower = F.lead(value).over(Window.partitionBy("_range").orderBy(F.desc("_order")))
-    df = df.withColumn("_next", follower).join(heads, "_range")
-    return df.withColumn("next", F.coalesce("_next", "_head")).drop("_range", "_order", "_next", "_head")
+    heads = heads.select(
+        "_range", *(F.coalesce(F.lead(c).over(across), F.first(c).over(whole)).alias(f"_head_{c}") for c in columns)
+    )
+    within = Window.partitionBy("_range").orderBy(F.desc("_order"))
+    rows = derive(df).withColumns({f"_next_{c}": F.lead(c).over(within) for c in columns}).join(heads, "_range")
+    rows = rows.withColumns({f"next_{c}": F.coalesce(f"_next_{c}", f"_head_{c}") for c in columns})
+    return rows.drop("_range", "_order", *(f"{part}_{c}" for part in ("_next", "_head") for c in columns))
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,11 +127,11 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     last, repeated rows are returned as they are, other columns are ignored.
     """
     df = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    df = with_next(with_fingerprint(df, "text", "print"), "id", ["text", "print"])
+    df = with_next(df, "id", "text", lambda rows: with_fingerprint(rows, "text", "print"))
     df = df.withColumn("n_chars", F.length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     start = F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half)
-    df = df.withColumn("edited", F.concat(start, F.substring(F.col("next.text"), F.lit(1), half)))
+    df = df.withColumn("edited", F.concat(start, F.substring(F.col("next_text"), F.lit(1), half)))
     df = with_fingerprint(df, "edited", "edited_print")
     return df.select(
         F.col("id").alias(id_col),
@@ -127,5 +140,5 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         packed(F.col("print")).alias("fingerprint"),
         packed(F.col("edited_print")).alias("edited_fingerprint"),
         likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        likeness(F.col("print"), F.col("next.print")).alias("near_next"),
+        likeness(F.col("print"), F.col("next_print")).alias("near_next"),
     )
