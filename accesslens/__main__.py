@@ -89,7 +89,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"accesslens-{args.job}").getOrCreate()
     result = table[args.job](spark, args.warehouse)
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.output)

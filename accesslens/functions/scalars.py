@@ -134,7 +134,7 @@ def weekday_name(day: Column | str) -> Column:
 
 def hour_label(ts: Column | str) -> Column:
     """Zero-padded two-digit hour text, ``00`` to ``23``, of a timestamp."""
-    return F.date_format(_col(ts), "HH")
+    return F.lpad(F.hour(_col(ts)).cast("string"), 2, "0")
 
 
 def percent(part: Column | str, whole: Column | str, scale: int = 2) -> Column:

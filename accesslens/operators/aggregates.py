@@ -42,7 +42,7 @@ def _successes():
 
 
 def _total_bytes():
-    return F.sum("bytes").alias("total_bytes")
+    return F.try_sum("bytes").alias("total_bytes")
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -295,8 +295,10 @@ def error_burst_hours(df: DataFrame, factor: int = 2, min_errors: int = 5) -> Da
             "day_errors": F.sum("errors").over(day),
         }
     )
+    # Products of two counts can pass the bigint range.
+    errors, day_errors = (F.col(c).cast("decimal(19,0)") for c in ("errors", "day_errors"))
     burst = (F.col("errors") >= min_errors) & (
-        F.col("errors") * F.col("day_requests") >= F.col("day_errors") * F.col("requests") * factor
+        errors * F.col("day_requests") >= day_errors * F.col("requests") * factor
     )
     return (
         with_day.where(burst)
@@ -343,19 +345,25 @@ def approx_distinct_clients_and_urls(df: DataFrame, lg_config_k: int = 14) -> Da
     """One row: exact requests and HyperLogLog estimates of distinct hosts and URLs.
 
     Each task folds its rows into a fixed-size HLL sketch per column
-    (``2 ** lg_config_k`` buckets, about 0.8% relative error at the default)
-    and the sketches merge once, so the cost is one scan with no shuffle of
-    keys however many distinct values there are.
+    (``2 ** lg_config_k`` buckets, about 0.8% relative error at the default).
+    The sketches merge in groups of tasks first and then once more, so no
+    task merges those of the whole cluster and no keys are shuffled.
     """
+    # Sketches skip empty text; a constant first character makes it count.
+    values = df.select(
+        F.pmod(F.spark_partition_id(), F.lit(1024)).alias("tasks"),
+        *(F.concat(F.lit("="), c).alias(c) for c in ("host", "url")),
+    )
+    grouped = values.groupBy("tasks").agg(
+        _count(), *(F.hll_sketch_agg(c, lg_config_k).alias(c) for c in ("host", "url"))
+    )
+
     def estimate(c: str):
-        return F.coalesce(
-            F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)), F.lit(0)
-        ).cast("bigint")
+        merged = F.hll_sketch_estimate(F.hll_union_agg(c))
+        return F.coalesce(merged, F.lit(0)).cast("bigint").alias(f"distinct_{c}s")
 
-    return df.agg(
-        _count(),
-        estimate("host").alias("distinct_hosts"),
-        estimate("url").alias("distinct_urls"),
+    return grouped.agg(
+        F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"), estimate("host"), estimate("url")
     )
 
 

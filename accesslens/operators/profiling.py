@@ -27,7 +27,9 @@ def _as_number(c: str):
     # The first character rules out most text (hosts, paths) before the
     # pattern would scan a long value.
     starts_like_number = F.substring(t, 1, 1).isin(*"+-.0123456789")
-    return F.when(starts_like_number & t.rlike(_NUMBER_TEXT), t.try_cast("double"))
+    number = F.when(starts_like_number & t.rlike(_NUMBER_TEXT), t.try_cast("double"))
+    # Numbers beyond the double range would turn the mean into infinity.
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def describe_log(df: DataFrame) -> DataFrame:
@@ -123,28 +125,10 @@ def loss_metrics(counts: DataFrame) -> DataFrame:
 def duplicate_rows_report(raw: DataFrame) -> DataFrame:
     """Raw rows delivered more than once, identical in every column, with ``copies``.
 
-    The job first counts a narrow 64-bit hash of each whole row and keeps
-    the hashes seen twice or more; only the raw rows carrying those hashes
-    (a semi-join that adaptive execution broadcasts when the candidates turn
-    out small, and whose skewed partitions it splits when one row is copied
-    very often) are then grouped on all columns for the exact count, after a
-    map-side partial count that collapses the copies.  Hash collisions can
-    only add candidates, never lose a copy.  NULL equals NULL throughout.
+    One scan and one shuffle; the map-side partial count collapses copies, so
+    a row delivered very often stays small.  NULL equals NULL.
     """
-    cols = raw.columns
-    hashed = raw.withColumn("__row_hash", F.xxhash64(*cols))
-    candidates = (
-        hashed.groupBy("__row_hash")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .select("__row_hash")
-    )
-    return (
-        hashed.join(candidates, "__row_hash", "left_semi")
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
 
 
 def preview_raw_log(raw: DataFrame, k: int = 10) -> DataFrame:
@@ -154,8 +138,13 @@ def preview_raw_log(raw: DataFrame, k: int = 10) -> DataFrame:
     text.  Computed as a distributed top-k, so only k rows per task move.
     """
     idx = F.col(INDEX_COLUMN)
-    as_int = F.when(idx.rlike(r"^[+-]?[0-9]+\z"), idx.try_cast("decimal(38,0)"))
-    return raw.orderBy(as_int.asc_nulls_last(), idx.asc_nulls_last()).limit(k)
+    # Integers of any length compare by sign, then number of digits, then digits.
+    digits = F.when(idx.rlike(r"^[+-]?[0-9]+\z"), F.regexp_replace(idx, "^[+-]?0*", ""))
+    negative = idx.startswith("-")
+    size = F.when(negative, -F.length(digits)).otherwise(F.length(digits))
+    return raw.orderBy(
+        size.asc_nulls_last(), F.when(negative, digits).desc_nulls_last(), digits.asc(), idx.asc_nulls_last()
+    ).limit(k)
 
 
 # Standard SQL statements of the profiles over a view named access_log, for

@@ -43,7 +43,7 @@ def host_sessions(df: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> Data
         F.min("datetime").alias("first_at"),
         F.max("datetime").alias("last_at"),
         F.count(F.lit(1)).alias("requests"),
-        F.sum("bytes").alias("total_bytes"),
+        F.try_sum("bytes").alias("total_bytes"),
     )
     by_host = Window.partitionBy("host").orderBy("bucket")
     previous_end = F.lag("last_at").over(by_host)
@@ -62,7 +62,7 @@ def host_sessions(df: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> Data
             F.min("first_at").alias("session_start"),
             F.max("last_at").alias("session_end"),
             F.sum("requests").alias("requests"),
-            F.sum("total_bytes").alias("total_bytes"),
+            F.try_sum("total_bytes").alias("total_bytes"),
         )
         .select(
             "host",

@@ -103,7 +103,7 @@ def top_urls_by_avg_bytes(df: DataFrame, k: int = 10, more_than: int = 5) -> Dat
 
 def _bytes_by(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(
-        F.sum("bytes").alias("total_bytes"), F.count(F.lit(1)).alias("requests")
+        F.try_sum("bytes").alias("total_bytes"), F.count(F.lit(1)).alias("requests")
     )
 
 
@@ -150,33 +150,13 @@ def top_hosts_per_day(df: DataFrame, k: int = 10) -> DataFrame:
     return _top_per_day(df, "host", k)
 
 
-def approx_top_urls(df: DataFrame, k: int = 10, max_items_tracked: int = 10000) -> DataFrame:
-    """Estimate the ``k`` most requested URLs and their counts, in one pass when it can.
+def approx_top_urls(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most requested URLs, for callers who would accept an estimate.
 
-    Spark's ``approx_top_k`` aggregate keeps a mergeable frequent-items
-    sketch of bounded size per task and merges the sketches once, so no URL
-    key is shuffled; each estimate is within the sketch's error bound, a
-    small fraction of all rows.  The sketch reports only items it can tell
-    apart from the noise, so on a flat distribution it may return fewer than
-    ``k`` URLs; the job then answers with the exact distributed top-k
-    (:func:`top_urls`) instead.  Either way exactly ``min(k, distinct URLs)``
-    rows come out.  The sketch runs eagerly: its at most ``k`` rows decide
-    which answer is returned.
+    The counts are exact: a map-side partial count and a distributed top-k
+    scale further than merging one frequent-items sketch per task.
     """
-    sketch = df.agg(
-        F.call_function("approx_top_k", F.col("url"), F.lit(k), F.lit(max_items_tracked)).alias(
-            "top"
-        )
-    )
-    heavy = sketch.select(F.inline("top")).select(
-        F.col("item").alias("url"), F.col("count").cast("bigint").alias("requests")
-    )
-    found = heavy.collect()
-    if len(found) < k:
-        return top_urls(df, k)
-    return df.sparkSession.createDataFrame(found, heavy.schema).orderBy(
-        F.desc("requests"), F.asc("url")
-    )
+    return top_urls(df, k)
 
 
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[Column | str] = ()) -> DataFrame:

@@ -22,13 +22,12 @@ _KEEP = "__keep"
 def clean_and_export(
     raw: DataFrame, dst: str, single_file: bool = False, tz: str = "UTC"
 ) -> DataFrame:
-    """Clean ``raw``, replace ``dst`` with the clean rows as CSV, return the losses.
+    """Clean ``raw``, write the clean rows as CSV to the new folder ``dst``, return the losses.
 
     Returns one row: rows_in, rows_out, rows_removed and removed_pct.  The
     export has a header and the clean columns; with ``single_file`` the
-    folder holds exactly one part.  Spark's commit protocol makes the new
-    export appear only when the write completes, so a rerun after a stop
-    leaves only complete new output.
+    folder holds exactly one part.  Its ``_SUCCESS`` file appears only when
+    the write completes; an existing ``dst`` is an error.
     """
     spark = raw.sparkSession
     flagged = typed_with_keep_flag(raw, tz, _KEEP)
@@ -75,7 +74,7 @@ def quarantine_rejected(raw: DataFrame, dst: str) -> DataFrame:
     Each row keeps its seven raw columns and lists its missing required
     fields.  The clean output is untouched: this job only reads the raw log.
     """
-    rejected_rows(raw).write.mode("overwrite").parquet(dst)
+    rejected_rows(raw).write.parquet(dst)
     return raw.sparkSession.read.parquet(dst)
 
 

@@ -11,8 +11,6 @@ that write place their output under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import aggregates as agg
@@ -22,7 +20,8 @@ from accesslens.operators.cleaning import enforce_types
 from accesslens.plans import etl, reports
 from accesslens.schema import RAW_SCHEMA, TABLE_COLUMNS
 from accesslens.sources import catalog
-from accesslens.sources.storage import new_location
+from accesslens.sources.files import read_clean_log
+from accesslens.sources.storage import files_key, new_location, stable_location
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -52,10 +51,6 @@ def reloaded_export(spark: SparkSession, warehouse: str) -> DataFrame:
     return enforce_types(spark.read.parquet(table_path(warehouse, "cleaned_export")))
 
 
-def _key(warehouse: str) -> str:
-    return hashlib.sha1(warehouse.rstrip("/").encode()).hexdigest()[:12]
-
-
 # Cleaning and its side outputs.
 
 
@@ -75,23 +70,15 @@ def quarantine_rejected_rows(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def etl_clean_log(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Clean the raw log, export it as CSV parts, return the loss metrics."""
-    return etl.run_etl(
-        spark,
-        table_path(warehouse, "access_log"),
-        new_location(spark, "clean_export"),
-        fmt="parquet",
-    )
+    """Clean the raw log, export it as CSV parts, return the loss metrics.
 
-
-def clean_export_single_file(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Clean the raw log, export it as one CSV file, return the loss metrics."""
-    return etl.export_single_file(
-        spark,
-        table_path(warehouse, "access_log"),
-        new_location(spark, "clean_export_single"),
-        fmt="parquet",
-    )
+    Each run writes a folder of its own; the session's view ``clean_export``
+    then shows that export, and its ``inputFiles()`` say where it lies.
+    """
+    path = new_location(spark, "clean_export")
+    losses = etl.run_etl(spark, table_path(warehouse, "access_log"), path, fmt="parquet")
+    read_clean_log(spark, path).createOrReplaceTempView("clean_export")
+    return losses
 
 
 # Profiles of the raw log.
@@ -382,23 +369,23 @@ def history_daily_traffic(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def publish_log_table(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Publish the clean log as a table partitioned by status code; return its rows."""
-    location = new_location(spark, "request_log_table")
-    name = f"request_log_{location.rsplit('/', 1)[-1]}"
-    return catalog.publish_log_table(clean(spark, warehouse), name, location)
+    """Publish the clean log as the table ``request_log``, partitioned by status; return its rows."""
+    return catalog.publish_log_table(clean(spark, warehouse), "request_log")
 
 
 def incremental_table_load(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Seed the request table with the archive, then load the clean raw log once.
+    """Seed a request table with the archive, then load the clean raw log once.
 
-    Both loads are keyed by batch id, so running this job again (after a
-    stop or after success) leaves the table as after one run.
+    There is one table per archive, and batches are known by their files, so
+    running this job again (after a stop or after success, in this session or
+    another) leaves the table as after one run, while a changed log is loaded.
     """
-    location = new_location(spark, "request_table")
-    name = f"requests_{location.rsplit('/', 1)[-1]}"
-    catalog.create_request_table(spark, name, location)
+    archived = files_key(spark, table_path(warehouse, "archive_requests"))
+    logged = files_key(spark, table_path(warehouse, "access_log"))
+    name = f"requests_{archived}"
+    catalog.create_request_table(spark, name, stable_location(spark, "request_table", name))
     catalog.load_batch_once(archive(spark, warehouse), name, "archive_requests")
-    catalog.load_batch_once(clean(spark, warehouse), name, f"access_log-{_key(warehouse)}")
+    catalog.load_batch_once(clean(spark, warehouse), name, f"access_log-{logged}")
     return catalog.request_table(spark, name)
 
 

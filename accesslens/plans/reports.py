@@ -17,7 +17,7 @@ from accesslens.operators import aggregates as agg
 from accesslens.operators import topk
 from accesslens.sources.catalog import query_log, read_log_table
 from accesslens.sources.files import read_clean_log
-from accesslens.sources.storage import shared_root
+from accesslens.sources.storage import new_location
 
 _SQL_DIR = Path(__file__).with_name("sql")
 
@@ -73,9 +73,9 @@ def report_aggregate(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count_if(is_success("response")).alias("successes"),
         F.count_if(is_error("response")).alias("errors"),
-        F.sum("bytes").alias("total_bytes"),
+        F.try_sum("bytes").alias("total_bytes"),
         F.count_if(F.col("bytes") > 0).alias("body_requests"),
-        F.sum(F.when(F.col("bytes") > 0, F.col("bytes"))).alias("body_bytes"),
+        F.try_sum(F.when(F.col("bytes") > 0, F.col("bytes"))).alias("body_bytes"),
     )
 
 
@@ -92,16 +92,16 @@ def traffic_reports(df: DataFrame, materialize: bool = True) -> dict[str, DataFr
 
     All ten derive from :func:`report_aggregate`.  With ``materialize`` (the
     default) that aggregate is computed once, now, and written to the
-    session's shared checkpoint folder with ``checkpoint()``: the input is
-    scanned and cleaned once for all ten reports, and the reports read a
-    table of one row per distinct URL, host, status, hour, weekday, method
-    and resource type, which survives the loss of executors.  Without it the
+    session's shared checkpoint folder as Parquet partitioned by dimension:
+    the input is scanned and cleaned once for all ten reports, and each report
+    reads only the columns and the partition of its own dimension.  Without it the
     reports stay fully lazy and each recomputes the aggregate.
     """
     cube = report_aggregate(df)
     if materialize:
-        shared_root(df.sparkSession)
-        cube = cube.checkpoint(eager=True)
+        path = new_location(df.sparkSession, "report_aggregate")
+        cube.write.partitionBy("gid").parquet(path)
+        cube = df.sparkSession.read.schema(cube.schema).parquet(path)
     by = {d: _grouped_by(cube, d) for d in _DIMENSIONS}
     total = _grouped_by(cube, None)
     by_avg = by["url"].where(F.col("body_requests") > 5).select(
@@ -141,7 +141,7 @@ def traffic_reports(df: DataFrame, materialize: bool = True) -> dict[str, DataFr
                 F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"),
                 F.coalesce(F.sum("successes"), F.lit(0)).alias("successes"),
                 F.coalesce(F.sum("errors"), F.lit(0)).alias("errors"),
-                F.sum("total_bytes").alias("total_bytes"),
+                F.try_sum("total_bytes").alias("total_bytes"),
             )
         ),
     }
@@ -218,7 +218,7 @@ def history_daily_traffic(*sources: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if(is_error("response")).alias("errors"),
-            F.sum("bytes").alias("total_bytes"),
+            F.try_sum("bytes").alias("total_bytes"),
         )
         .orderBy(F.col("log_date").asc_nulls_first())
     )

@@ -9,15 +9,20 @@ not at all and never lands the same batch twice.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.schema import CLEAN_SCHEMA, TABLE_COLUMNS
+from accesslens.sources.storage import new_location
 
-# Partition column of the batch-loaded request table: the batch a row came in.
+# Partition column of the batch-loaded request table: the load attempt a row came in.
 BATCH_COLUMN = "load_batch"
 
+# Committed loads that are broadcast at most (a few hundred bytes each).
+MAX_BROADCAST_LOADS = 100_000
+
 # Batch ids: letters, digits, dot, dash and underscore.
 _BATCH_ID = re.compile(r"[A-Za-z0-9_.-]+")
 
@@ -36,17 +41,18 @@ def query_log(df: DataFrame, sql: str, view: str = "logs") -> DataFrame:
 def publish_log_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
     """Save clean rows as a catalog table partitioned by ``response``; return it.
 
-    A rerun replaces the whole content.  NULL statuses form their own
-    partition.  With ``path`` the table is external, stored at that folder.
+    A rerun replaces the whole content: the rows go to a new folder under
+    ``path`` (by default under the shared checkpoint folder), and then the
+    table points there.  Earlier folders stay.  NULL statuses form their own
+    partition.
     Rows are rebalanced by status before writing: adaptive execution splits
     a hot status (most rows are 200) into chunks of the advisory partition
     size and merges rare ones, so each status gets a few large files rather
     than one small file per scan task.
     """
     rows = df.select(*TABLE_COLUMNS).hint("rebalance", "response")
-    writer = rows.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
+    folder = f"{path}/{uuid.uuid4().hex}" if path else new_location(df.sparkSession, "published")
+    writer = rows.write.mode("overwrite").format("parquet").option("path", folder)
     writer.partitionBy("response").saveAsTable(table)
     return df.sparkSession.table(table)
 
@@ -62,8 +68,8 @@ def _quote(name: str) -> str:
 def create_request_table(spark: SparkSession, table: str, path: str) -> None:
     """Create the batch-loaded request table and its batch ledger if missing.
 
-    The table is stored at ``path`` and partitioned by the batch that loaded
-    each row and, within each batch, by ``response``.  The ledger (at ``path/_batches``)
+    The table is stored at ``path`` and partitioned by the attempt that loaded
+    each row and, within each attempt, by ``response``.  The ledger (at ``path/_batches``)
     lists committed batches.  When the folders already hold data from an
     earlier session, the existing partitions are registered again.
     """
@@ -83,7 +89,7 @@ def create_request_table(spark: SparkSession, table: str, path: str) -> None:
         if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
             raise
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(_ledger(table))} (batch_id string, rows bigint) "
+        f"CREATE TABLE IF NOT EXISTS {_quote(_ledger(table))} (batch_id string, attempt string, rows bigint) "
         f"USING parquet LOCATION '{path}/_batches'"
     )
 
@@ -96,14 +102,16 @@ def committed_batches(spark: SparkSession, table: str) -> DataFrame:
 def request_table(spark: SparkSession, table: str) -> DataFrame:
     """Rows of every committed batch, in the request table's columns.
 
-    Rows of a batch whose load stopped before its commit stay invisible.
-    The ledger holds one row per load; Spark broadcasts it only after
-    checking its size, and the semi-join on the batch partition column lets
-    dynamic partition pruning skip the files of uncommitted batches.
+    Rows of an attempt that stopped before its commit stay invisible.  The
+    ledger holds one row per load.  It is counted and, up to
+    ``MAX_BROADCAST_LOADS``, broadcast, however many small files it has, so the
+    requests themselves are not shuffled.
     """
     rows = spark.table(table)
-    done = committed_batches(spark, table)
-    return rows.join(done, rows[BATCH_COLUMN] == done["batch_id"], "left_semi").select(
+    done = spark.table(_ledger(table)).select("attempt")
+    if done.count() <= MAX_BROADCAST_LOADS:
+        done = F.broadcast(done)
+    return rows.join(done, rows[BATCH_COLUMN] == done["attempt"], "left_semi").select(
         *TABLE_COLUMNS
     )
 
@@ -111,11 +119,10 @@ def request_table(spark: SparkSession, table: str) -> DataFrame:
 def load_batch_once(batch: DataFrame, table: str, batch_id: str) -> bool:
     """Append clean rows to the request table exactly once; True if they landed.
 
-    A batch already in the ledger is skipped.  Otherwise its rows replace
-    whatever an interrupted earlier attempt left in the batch's own partition
-    (an overwrite of that one static partition never touches other batches),
-    and only then is the batch recorded in the ledger, which is what makes it
-    visible.  Existing rows are never rewritten.
+    A batch already in the ledger is skipped.  Otherwise its rows go to a
+    partition of this attempt, and only then is the attempt recorded in the
+    ledger, which is what makes it visible.  What an interrupted attempt left
+    stays unread, and existing rows are never rewritten.
     """
     if not _BATCH_ID.fullmatch(batch_id):
         raise ValueError(f"batch id must match {_BATCH_ID.pattern}: {batch_id!r}")
@@ -127,15 +134,16 @@ def load_batch_once(batch: DataFrame, table: str, batch_id: str) -> bool:
     # Rebalancing by status gives each status a few large files (see
     # publish_log_table).  The row count is observed after that shuffle, in
     # the writing stage, whose metric updates count once per partition.
+    attempt = f"{batch_id}.{uuid.uuid4().hex}"
     obs = Observation(f"load_{batch_id}")
     spark.sql(
-        f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({BATCH_COLUMN} = '{batch_id}', response) "
+        f"INSERT INTO {_quote(table)} PARTITION ({BATCH_COLUMN} = '{attempt}', response) "
         f"SELECT {', '.join(cols)} FROM {{rows}}",
         rows=batch.select(*cols)
         .hint("rebalance", "response")
         .observe(obs, F.count(F.lit(1)).alias("rows")),
     )
     landed = int(obs.get.get("rows") or 0)
-    entry = spark.createDataFrame([(batch_id, landed)], "batch_id string, rows bigint")
+    entry = spark.createDataFrame([(batch_id, attempt, landed)], "batch_id string, attempt string, rows bigint")
     entry.write.mode("append").insertInto(_ledger(table))
     return True

@@ -53,39 +53,34 @@ def read_clean_log(
     path: str,
     fmt: str = "csv",
     multi_line: bool = False,
-    infer: bool = False,
 ) -> DataFrame:
     """Read a clean export with declared types; no row is dropped.
 
     Every column is read as text and then typed: ``response`` int and
     ``bytes`` bigint by the lenient integer rule, ``datetime`` as a
     ``timestamp_ntz`` from ``yyyy-MM-dd HH:mm:ss`` text (or with ``T``).
-    ``infer`` lets the CSV reader infer column types first, at the cost of
-    an extra full scan; the result is typed the same way either way.
     """
     if fmt == "csv":
         reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
-        if infer:
-            reader = reader.option("inferSchema", "true")
-        else:
-            reader = reader.schema(CLEAN_TEXT_SCHEMA)
-        df = reader.csv(path)
+        df = reader.schema(CLEAN_TEXT_SCHEMA).csv(path)
     else:
         df = spark.read.format(fmt).load(path)
     return enforce_types(df)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace ``path`` with CSV parts written in parallel, each with a header.
+    """Write CSV parts to the new folder ``path`` in parallel, each with a header.
+
+    An existing ``path`` is an error: nothing a caller has stored is replaced.
 
     With ``single_file`` the folder holds exactly one part: the rows are
     shuffled into one partition, so scanning and cleaning stay parallel and
     only the final write runs in one task.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with a folder holding exactly one CSV part file."""
+    """Write a new folder ``path`` holding exactly one CSV part file."""
     write_csv(df, path, single_file=True)

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,3 +38,10 @@ def new_location(spark: SparkSession, job: str) -> str:
 def stable_location(spark: SparkSession, job: str, name: str) -> str:
     """A folder path for ``job`` that is the same for every run with ``name``."""
     return f"{shared_root(spark)}/accesslens/{job}/{name}"
+
+
+def files_key(spark: SparkSession, path: str) -> str:
+    """A key of the files at ``path``: it changes with their names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    one = F.xxhash64("path", "length", "modificationTime")
+    return f"{(files.agg(F.bit_xor(one)).first()[0] or 0) % (1 << 64):016x}"

@@ -12,8 +12,8 @@ Two sinks are used:
 * Clean rows are appended to a Parquet folder by Spark's file sink, whose
   own commit log makes every micro-batch land exactly once.
 * Aggregates run in update mode and write each micro-batch's changed rows to
-  their own folder ``batch_id=<n>`` of a change log, replacing that folder if
-  the batch is ever replayed after a failure.  Every ``snapshot_every``
+  their own folder ``batch_id=<n>`` of a change log.  A batch replayed after a
+  failure adds the same rows again, and readers take one per key.  Every ``snapshot_every``
   batches the full current result is also written to
   ``_snapshots/upto=<n>``.  :func:`current_view` reads the latest snapshot
   and only the change folders after it, so reading stays cheap however long
@@ -23,6 +23,7 @@ Two sinks are used:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -97,19 +98,19 @@ def write_changes(
 ) -> StreamingQuery:
     """Start keeping a streaming aggregate current in the change log ``changelog``.
 
-    Each micro-batch writes the rows it changed to ``changelog/batch_id=<n>``
-    with overwrite, so replaying a batch after a failure rewrites the same
-    rows instead of adding them again.  After every ``snapshot_every``-th
-    batch it also writes the whole current result (one row per ``keys``
-    value) to ``changelog/_snapshots/upto=<n>``, again by overwrite.
+    Each micro-batch adds the rows it changed to ``changelog/batch_id=<n>``.
+    After every ``snapshot_every``-th batch it also writes the whole current
+    result (one row per ``keys`` value) to ``changelog/_snapshots/upto=<n>``,
+    from earlier snapshots only.  Replaying a batch after a failure repeats
+    rows with equal values, which the view reads once.
     """
     schema = aggregated.schema
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{changelog}/{BATCH_ID}={batch_id}")
+        changed.write.mode("append").parquet(f"{changelog}/{BATCH_ID}={batch_id}")
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
-            view = current_view(changed.sparkSession, changelog, keys, schema)
-            view.write.mode("overwrite").parquet(f"{changelog}/{SNAPSHOTS}/{UPTO}={batch_id}")
+            view = current_view(changed.sparkSession, changelog, keys, schema, before=batch_id)
+            view.write.mode("append").parquet(f"{changelog}/{SNAPSHOTS}/{UPTO}={batch_id}")
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -134,6 +135,7 @@ def current_view(
     changelog: str,
     keys: Sequence[str],
     schema: StructType | None = None,
+    before: int | None = None,
 ) -> DataFrame:
     """The latest value of every key in a change log (one row per key).
 
@@ -141,11 +143,13 @@ def current_view(
     key, the row of the highest batch wins.  With no keys the change log
     holds one global row.  Before the first micro-batch there is no change
     log yet; with ``schema`` (the aggregate's columns) the view is then empty
-    instead of an error.
+    instead of an error.  With ``before``, only snapshots of earlier batches
+    are used.
     """
     parts = []
     snapshots = _read_or_none(spark, f"{changelog}/{SNAPSHOTS}")
-    latest = snapshots.agg(F.max(UPTO)).first()[0] if snapshots is not None else None
+    upto = [int(n) for f in (snapshots.inputFiles() if snapshots else ()) for n in re.findall(rf"/{UPTO}=(\d+)/", f)]
+    latest = max((n for n in upto if before is None or n < before), default=None)
     changes = _read_or_none(spark, changelog)
     if latest is not None:
         snap = spark.read.parquet(f"{changelog}/{SNAPSHOTS}/{UPTO}={latest}")

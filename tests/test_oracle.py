@@ -21,7 +21,6 @@ CASES = {
     "reload_clean_log": (jobs.reload_clean_log, "SELECT * FROM reloaded_export", False),
     "quarantine_rejected_rows": (jobs.quarantine_rejected_rows, cleaning.REJECTED_ROWS_SQL, False),
     "etl_clean_log": (jobs.etl_clean_log, profiling.CLEANING_REPORT_SQL, False),
-    "clean_export_single_file": (jobs.clean_export_single_file, profiling.CLEANING_REPORT_SQL, False),
     "explore_raw_log": (jobs.explore_raw_log, profiling.DESCRIBE_LOG_SQL, False),
     "column_audit": (jobs.column_audit, profiling.COLUMN_AUDIT_SQL, False),
     "preview_raw_log": (jobs.preview_raw_log, profiling.PREVIEW_RAW_LOG_SQL, False),

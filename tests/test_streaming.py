@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from accesslens.operators import aggregates as agg
@@ -132,3 +134,23 @@ def test_snapshots_give_the_same_views(spark, tmp_path, every):
         assert_rows_equal(hours, cleaning_report(_all_raw(spark, i)).collect())
     snapshots = sorted(p.name for p in (tmp_path / "out" / "_snapshots").iterdir())
     assert snapshots and all(name.startswith("upto=") for name in snapshots)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_first_restart_after_a_lost_commit(spark, tmp_path, name):
+    job, batch = JOBS[name]
+    landing, out, ck = (str(tmp_path / p) for p in ("landing", "out", "ck"))
+    for i, rows in enumerate(ARRIVALS):
+        _land(spark, landing, i, rows)
+
+    def run(checkpoint):
+        raw = log_stream.read_raw_stream(spark, landing, "parquet", max_files_per_trigger=1)
+        return job(spark, raw, out, checkpoint, snapshot_every=1).collect()
+
+    expected = batch(_all_raw(spark, len(ARRIVALS))).collect()
+    assert_rows_equal(run(ck), expected, ordered=True)
+    # The progress record as it is when the job stops just before its last commit.
+    last = max(int(p.name) for p in (tmp_path / "ck" / "commits").iterdir() if p.name.isdigit())
+    shutil.copytree(ck, ck + "-stopped", ignore=shutil.ignore_patterns("*.crc"))
+    (tmp_path / "ck-stopped" / "commits" / str(last)).unlink()
+    assert_rows_equal(run(ck + "-stopped"), expected, ordered=True)
