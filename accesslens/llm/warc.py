@@ -17,15 +17,27 @@ from base64 import b32encode
 from collections.abc import Iterator
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 FILE_BYTES = 64 << 20
 #: Crawl time is not among a page's columns, and the clock would change reruns.
 DATE = "1970-01-01T00:00:00Z"
+RECORDS = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "record_type": pa.string(),
+        "payload_bytes": pa.int64(),
+        "payload_digest": pa.string(),
+        "refers_to": pa.int64(),
+        "payload": pa.binary(),
+    }
+)
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -47,10 +59,9 @@ def _digest(data: bytes) -> str:
 def _record(page: dict, repeat: int) -> bytes:
     """One record: a response with its payload, or a revisit of the page that has it."""
     sha1 = b32encode(bytes.fromhex(page["digest"])).decode()
-    revisit = page["first_id"] if page["revisit"] or repeat else None
+    is_revisit = page["first_id"] != page["page_id"] or repeat > 0
     length = page["payload_bytes"]
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n".encode()
-    is_revisit = page["revisit"] or repeat > 0
     if not is_revisit:
         block += page["payload"]
     head = {
@@ -65,8 +76,8 @@ def _record(page: dict, repeat: int) -> bytes:
         "Content-Length": len(block),
     }
     if is_revisit:
-        head |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": _record_id(revisit, sha1, 0)}
-        head["WARC-Refers-To-Page-ID"] = revisit
+        head |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": _record_id(page["first_id"], sha1, 0)}
+        head["WARC-Refers-To-Page-ID"] = page["first_id"]
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items() if v is not None)
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
@@ -114,25 +125,28 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes:
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha1("payload"), "payload_bytes": F.octet_length("payload").cast("long")})
-    first = rows.groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    rows = rows.join(first, "digest").withColumn(
-        "revisit", ~F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("payload_bytes") >= least_bytes)
-    )
-    rows = rows.withColumn("payload", F.when(~F.col("revisit"), F.col("payload")))
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, last, repeat = _Shard(path, TaskContext.get().partitionId(), file_bytes), None, 0
+    # Rows without payload mark the revisits.  They sort before the pages that they
+    # mark, so whole pages are shuffled once and never joined.
+    ids = rows.where(F.col("payload_bytes") >= least_bytes).select("page_id", "digest")
+    first = ids.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    marks = ids.join(first.drop("n"), "digest").where(~F.col("page_id").eqNullSafe(F.col("first_id")))
+    rows = rows.unionByName(marks, allowMissingColumns=True)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, marked, last, repeat = _Shard(path, TaskContext.get().partitionId(), file_bytes), {}, None, 0
         try:
-            for batch in batches:
-                for page in batch.astype({"page_id": "Int64", "first_id": "Int64"}).to_dict("records"):
-                    page |= {k: None if pd.isna(page[k]) else int(page[k]) for k in ("page_id", "first_id")}
-                    key = (page["page_id"], page["digest"])
-                    repeat = repeat + 1 if key == last and page["payload_bytes"] >= least_bytes else 0
-                    last = key
-                    for done in shard.write(_record(page, repeat)):
-                        yield pd.DataFrame([done])
+            for page in (page for batch in batches for page in batch.to_pylist()):
+                key = (page["page_id"], page["digest"])
+                if page["payload"] is None:
+                    marked = {key: page["first_id"]}
+                    continue
+                page["first_id"] = marked.get(key, page["page_id"])
+                repeat = repeat + 1 if key == last and page["payload_bytes"] >= least_bytes else 0
+                last = key
+                for done in shard.write(_record(page, repeat)):
+                    yield pa.RecordBatch.from_pylist([done])
             if shard.out is not None:
-                yield pd.DataFrame([shard.close()])
+                yield pa.RecordBatch.from_pylist([shard.close()])
         finally:
             shard.abandon()
 
@@ -140,8 +154,8 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes:
     store.create_dir(folder, recursive=True)
     (
         rows.repartitionByRange(F.asc_nulls_last("page_id"), "digest")
-        .sortWithinPartitions(F.asc_nulls_last("page_id"), "digest", "url")
-        .mapInPandas(write, "file string, records long, bytes long")
+        .sortWithinPartitions(F.asc_nulls_last("page_id"), "digest", F.asc_nulls_first("payload_bytes"), "url")
+        .mapInArrow(write, "file string, records long, bytes long")
         .write.json(f"{path}/manifest")
     )
 
@@ -155,31 +169,26 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     match its digest fails the job.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _storage(path)
         for batch in batches:
-            for name in batch["file"]:
+            for name in batch["file"].to_pylist():
                 with gzip.GzipFile(fileobj=store.open_input_file(f"{folder}/{name}")) as file:
                     rows, size = [], 0
                     for row in _records(file):
                         rows.append(row)
                         size += row["payload_bytes"] + 1000
                         if size > 1 << 24:
-                            yield _frame(rows)
+                            yield pa.RecordBatch.from_pylist(rows, RECORDS)
                             rows, size = [], 0
                     if rows:
-                        yield _frame(rows)
+                        yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
     manifest = spark.read.schema("file string, records long, bytes long").json(f"{path}/manifest")
-    return manifest.repartition("file").mapInPandas(
-        read,
-        "page_id long, url string, record_type string, payload_bytes long, payload_digest string,"
-        " refers_to long, payload binary",
-    )
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame(rows).astype({"page_id": "Int64", "refers_to": "Int64"})
+    files = manifest.count()
+    tasks = min(files, max(int(spark.conf.get("spark.sql.shuffle.partitions")), files // 16))
+    # A given number of tasks keeps Spark from joining these few short rows into one task.
+    return manifest.repartition(max(tasks, 1)).mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def _head(file) -> dict[str, str]:

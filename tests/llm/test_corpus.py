@@ -116,13 +116,13 @@ def test_tokens_equal_the_tokenizers_library(docs):
 
 
 def test_archive_round_trip(spark):
-    rows = [(3, "u", "same"), (1, None, "same"), (1, "u", "same"), (2, "a b", None), (4, "v", "é"), (None, "w", "z")]
+    rows = [(3, "u", "same"), (1, None, "same"), (1, "u", "same"), (2, "a b", None), (4, "v", "é"), (None, "w", "z"), (2**60 + 1, "u", "same")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     path = new_location(spark, "warc")
     warc.write_archive(pages, path, file_bytes=100)
     found = warc.read_archive(spark, path).select("page_id", "payload_bytes", "record_type", "refers_to").collect()
     expected = [
-        (1, 4, "response", None), (1, 4, "revisit", 1), (3, 4, "revisit", 1),
+        (1, 4, "response", None), (1, 4, "revisit", 1), (3, 4, "revisit", 1), (2**60 + 1, 4, "revisit", 1),
         (2, 0, "response", None), (4, 2, "response", None), (None, 1, "response", None),
     ]
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
