@@ -23,7 +23,7 @@ KINDS = ["assign", "access", "hex", "random"]
 
 #: Characters of the models, after case folding; anything else is one more.
 LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: At most so many documents with known secrets are learnt from, those with the smallest hashes.
+#: About so many documents with known secrets are learnt from, chosen by the hash of their text.
 TRAINING_DOCUMENTS = 5000
 #: A string counts as random when that is so many times likelier.
 ODDS = 1000
@@ -62,8 +62,10 @@ def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``string`` and ``label``: known secrets (1) and the long words around them (0)."""
     text = F.col(text_col)
     secret = rf"{ASSIGN}|{ACCESS}|{HEX}"
-    chosen = docs.where(F.regexp_like(text, F.lit(secret))).select(text.alias("text"))
-    chosen = chosen.orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCUMENTS)
+    telling = docs.select(text.alias("text")).where(F.regexp_like("text", F.lit(secret)))
+    share = TRAINING_DOCUMENTS / max(telling.count(), TRAINING_DOCUMENTS)
+    picked = F.shiftrightunsigned(F.xxhash64("text"), 11) < share * 2**53
+    chosen = docs.select(text.alias("text")).where(picked).where(F.regexp_like("text", F.lit(secret))).distinct()
     text = F.col("text")
     secrets = F.concat(
         F.regexp_extract_all(text, F.lit(ASSIGN), 2), *(F.regexp_extract_all(text, F.lit(p), 0) for p in (ACCESS, HEX))
