@@ -1,9 +1,10 @@
 """Fuzzy duplicates among the lines of all documents.
 
 A line's shingles are runs of characters that start at its words.  MinHash
-signatures of them are cut into bands; lines that agree in a band meet at the
-smallest of them.  Each such pair is compared exactly, similar lines are
-joined to components, and one line of each component stays.
+signatures of them are cut into bands.  Lines that agree in a band are ordered by
+the next value of their signatures; each meets the one before it and the first.
+Each such pair is compared exactly, similar lines are joined to components, and
+one line of each component stays.
 """
 
 from __future__ import annotations
@@ -39,14 +40,25 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``line_id`` that are similar; they connect what banding finds."""
     signed = one_permutation(_with_shingles(lines).select("line_id", "shingles"), "shingles", "bins", BIN_BITS)
     bands = F.array(
-        *(F.xxhash64(F.lit(k), F.slice("bins", BAND_VALUES * k + 1, BAND_VALUES)) for k in range(BANDS))
+        *(
+            F.struct(
+                F.xxhash64(F.lit(k), F.slice("bins", BAND_VALUES * k + 1, BAND_VALUES)).alias("band"),
+                F.get("bins", F.lit(BAND_VALUES * (k + 1))).alias("next"),
+            )
+            for k in range(BANDS)
+        )
     )
     # The filter comes after the explosion: below it, it would compute the signatures again.
     bands = F.when(F.size("bins") > 0, bands)
-    banded = signed.select("line_id", F.explode_outer(bands).alias("band")).where("band IS NOT NULL")
-    low = F.min("line_id").over(Window.partitionBy("band"))
+    banded = signed.select("line_id", F.explode_outer(bands).alias("in")).select("line_id", "in.*").where("band IS NOT NULL")
+    order = Window.partitionBy("band").orderBy("next", F.xxhash64("line_id", "band"))
+    met = F.array(F.first("line_id").over(order), F.lag("line_id").over(order))
     pairs = stored(
-        banded.withColumn("low", low).where("low < line_id").select(F.col("low").alias("a"), F.col("line_id").alias("b")).distinct(),
+        banded.select("line_id", met.alias("met"))
+        .select("line_id", F.explode("met").alias("other"))
+        .where("other != line_id")
+        .select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
+        .distinct(),
         "line-pairs",
     )
     wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
