@@ -1,7 +1,7 @@
 """Fuzzy duplicates among the lines of all documents.
 
-A line's shingles are runs of characters that start at its words.  MinHash
-signatures of them are cut into bands.  Lines that agree in a band are ordered by
+A line's shingles are the runs of eight characters that start at each of its
+characters.  MinHash signatures of them are cut into bands.  Lines that agree in a band are ordered by
 the next value of their signatures; each meets the one before it and the first.
 Each such pair is compared exactly, similar lines are joined to components, and
 one line of each component stays.
@@ -17,6 +17,8 @@ from accesslens.llm.fingerprints import one_permutation
 from accesslens.llm.tables import stored
 
 SHINGLE_CHARS = 8
+#: A line that has a shingle beyond its indentation.
+LONG_ENOUGH = rf"(?s)\S.{{{SHINGLE_CHARS - 1}}}"
 #: 7 bands of 3 values find 99.3 % of the pairs with a similarity of 0.8.
 BANDS, BAND_VALUES, BIN_BITS = 7, 3, 5
 SIMILAR = 0.8
@@ -32,8 +34,9 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _with_shingles(lines: DataFrame) -> DataFrame:
-    found = F.regexp_extract_all(F.lower("line"), F.lit(rf"(?s)(?<!\S)(?=(\S.{{{SHINGLE_CHARS - 1}}}))"), 1)
-    return lines.withColumn("shingles", F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
+    found = F.regexp_extract_all(F.lower("line"), F.lit(rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), 1)
+    shingles = F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+    return lines.where(F.regexp_like("line", F.lit(LONG_ENOUGH))).withColumn("shingles", shingles)
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -82,8 +85,7 @@ def line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     lines = _lines(docs, id_col, text_col)
     linked = connected_components(similar_lines(lines)).toDF("line_id", "component")
-    long_enough = F.regexp_like("line", F.lit(rf"(?s)(?<!\S)\S.{{{SHINGLE_CHARS - 1}}}"))
-    places = lines.where(long_enough).select("doc_id", "version", "line_no", "line_id")
+    places = lines.where(F.regexp_like("line", F.lit(LONG_ENOUGH))).select("doc_id", "version", "line_no", "line_id")
     places = places.join(linked, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     place = F.struct("doc_id", "version", "line_no")
     first = places.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")

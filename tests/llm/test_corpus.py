@@ -161,6 +161,15 @@ def test_similar_lines_stay_once(spark):
     assert found == {1: f"first words\n\n{line}", 2: "unlike anything else here", 3: "", 4: None}
 
 
+def test_lines_that_differ_within_a_word_both_stay(spark):
+    # Made-up lines: each differs from the next beyond its first eight characters, or in its last word.
+    lines = ["Chapter 1", "Chapter 2", "https://one.example/rivers", "https://two.example/mountains"]
+    lines += ["\u6cb3\u6d41\u548c\u5c71\u8109\u5728\u8fd9\u91cc" + end for end in ("\u76f8\u9047\u6210\u4e3a\u98ce\u666f", "\u5206\u5f00\u6d41\u5411\u5927\u6d77")]
+    df = spark.createDataFrame([*enumerate(lines), (9, lines[0])], "doc_id long, text string")
+    found = {r.doc_id: r.dropped for r in line_dedup.line_duplicates(df).collect()}
+    assert found == {i: [] for i in range(len(lines))} | {9: [0]}
+
+
 def test_fingerprints_estimate_similarity(spark):
     rnd = random.Random(4)
     texts = [" ".join(str(rnd.randrange(10**6)) for _ in range(n)) for n in (300, 300, 3, 0)] + [None]
