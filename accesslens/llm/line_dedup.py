@@ -41,6 +41,7 @@ def _with_shingles(lines: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``line_id`` that are similar; they connect what banding finds."""
+    lines = lines.select("line_id", F.lower("line").alias("line")).distinct()  # copies collapse where they are read
     signed = one_permutation(_with_shingles(lines).select("line_id", "shingles"), "shingles", "bins", BIN_BITS)
     bands = F.array(
         *(
@@ -65,8 +66,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         "line-pairs",
     )
     wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    texts = lines.select("line_id", "line").join(wanted, "line_id").groupBy("line_id").agg(F.min("line").alias("line"))
-    sets = stored(_with_shingles(texts).select("line_id", "shingles"), "line-shingles")
+    sets = stored(_with_shingles(lines.join(wanted, "line_id")).select("line_id", "shingles"), "line-shingles")
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
     return both.where(shared >= SIMILAR * (F.size("sa") + F.size("sb") - shared)).select("a", "b")

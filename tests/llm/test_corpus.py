@@ -170,6 +170,19 @@ def test_lines_that_differ_within_a_word_both_stay(spark):
     assert found == {i: [] for i in range(len(lines))} | {9: [0]}
 
 
+def test_copies_of_a_line_are_signed_once(spark, monkeypatch):
+    signed = []
+
+    def counted(df, *args):
+        signed.append(df.count())
+        return fingerprints.one_permutation(df, *args)
+
+    monkeypatch.setattr(line_dedup, "one_permutation", counted)
+    df = spark.createDataFrame([(i, "All rights reserved" if i % 2 else "ALL RIGHTS RESERVED") for i in range(40)], "doc_id long, text string")
+    assert line_dedup.line_duplicates(df).where("size(dropped) = 1").count() == 39
+    assert signed == [1]
+
+
 def test_fingerprints_estimate_similarity(spark):
     rnd = random.Random(4)
     texts = [" ".join(str(rnd.randrange(10**6)) for _ in range(n)) for n in (300, 300, 3, 0)] + [None]
