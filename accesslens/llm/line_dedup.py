@@ -1,15 +1,16 @@
 """Fuzzy duplicates among the lines of all documents.
 
 A line's shingles are the runs of eight characters that start at each of its
-characters.  MinHash signatures of them are cut into bands.  Lines that agree in a band are ordered by
-the next value of their signatures; each meets the one before it and the first.
-Each such pair is compared exactly, similar lines are joined to components, and
-one line of each component stays.
+characters.  MinHash signatures of the distinct lines are cut into bands, and
+lines that agree in a band are compared by their whole sets of shingles: first
+each with one line of the band, then all that this has not joined with each
+other, in blocks of bounded size.  Similar lines are joined to components, and one
+line of each component stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
@@ -21,7 +22,12 @@ SHINGLE_CHARS = 8
 LONG_ENOUGH = rf"(?s)\S.{{{SHINGLE_CHARS - 1}}}"
 #: 7 bands of 3 values find 99.3 % of the pairs with a similarity of 0.8.
 BANDS, BAND_VALUES, BIN_BITS = 7, 3, 5
-SIMILAR = 0.8
+#: Least share of their shingles that similar lines have in common, in per cent.
+SIMILAR = 80
+#: Shingles of a block of lines; a task compares two blocks at a time.
+BLOCK_SHINGLES = 1 << 16
+#: A line is cut into pieces that begin so many characters apart, as finding a character takes a walk from the start.
+PIECE_CHARS = 64
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -33,43 +39,90 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.withColumn("line_id", F.md5(F.lower("line")))
 
 
-def _with_shingles(lines: DataFrame) -> DataFrame:
-    found = F.regexp_extract_all(F.lower("line"), F.lit(rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), 1)
-    shingles = F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
-    return lines.where(F.regexp_like("line", F.lit(LONG_ENOUGH))).withColumn("shingles", shingles)
+def _banded(texts: DataFrame) -> DataFrame:
+    """``line_id``, ``size`` (shingles, with repeats) and ``bands`` of each of the distinct lines."""
+    begins = F.sequence(F.lit(1), F.length("line") - SHINGLE_CHARS + 1, F.lit(PIECE_CHARS))
+    pieces = F.transform(begins, lambda i: F.substring("line", i, F.lit(PIECE_CHARS + SHINGLE_CHARS - 1)))
+    places = F.explode(F.sequence(F.lit(1), F.length("piece") - SHINGLE_CHARS + 1))
+    hashes = (
+        texts.select("line_id", F.explode(pieces).alias("piece"))
+        .select("line_id", "piece", places.alias("at"))
+        .select("line_id", F.xxhash64(F.substring("piece", F.col("at"), F.lit(SHINGLE_CHARS))).alias("hash"))
+        .withColumn("bin", F.shiftrightunsigned("hash", 64 - BIN_BITS))
+    )
+    # Only the smallest hash of each bin matters to a signature, so the others need not be gathered.
+    least = [F.min(F.when(F.col("bin") == k, F.col("hash"))).alias(f"least{k}") for k in range(1 << BIN_BITS)]
+    smallest = hashes.groupBy("line_id").agg(F.count("*").alias("size"), *least)
+    smallest = smallest.select("line_id", "size", F.array_compact(F.array(*(f"least{k}" for k in range(1 << BIN_BITS)))).alias("hashes"))
+    bands = (F.xxhash64(F.lit(k), F.slice("bins", BAND_VALUES * k + 1, BAND_VALUES)) for k in range(BANDS))
+    return one_permutation(smallest, "hashes", "bins", BIN_BITS).select("line_id", "size", F.array(*bands).alias("bands"))
+
+
+def _shingles(line: str) -> Column:
+    found = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), 1)
+    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+
+
+def _similar(a: Column, b: Column) -> Column:
+    # The sizes alone rule out many pairs.
+    near = 100 * F.least(F.size(a), F.size(b)) >= SIMILAR * F.greatest(F.size(a), F.size(b))
+    return near & ((100 + SIMILAR) * F.size(F.array_intersect(a, b)) >= SIMILAR * (F.size(a) + F.size(b)))
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``line_id`` that are similar; they connect what banding finds."""
-    lines = lines.select("line_id", F.lower("line").alias("line")).distinct()  # copies collapse where they are read
-    signed = one_permutation(_with_shingles(lines).select("line_id", "shingles"), "shingles", "bins", BIN_BITS)
-    bands = F.array(
-        *(
-            F.struct(
-                F.xxhash64(F.lit(k), F.slice("bins", BAND_VALUES * k + 1, BAND_VALUES)).alias("band"),
-                F.get("bins", F.lit(BAND_VALUES * (k + 1))).alias("next"),
-            )
-            for k in range(BANDS)
-        )
+    """Pairs (a, b) of ``line_id`` that connect what the similar pairs of all bands connect."""
+    texts = lines.select(F.lower("line").alias("line")).where(F.regexp_like("line", F.lit(LONG_ENOUGH))).distinct()
+    texts = stored(texts.select(F.md5("line").alias("line_id"), "line"), "lines")
+    banded = stored(_banded(texts), "line-bands").select("line_id", "size", F.explode("bands").alias("band"))
+    lowest = banded.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
+    met = stored(banded.join(lowest.drop("high"), "band"), "line-meetings")
+    pairs = met.where("line_id != low").select(F.col("line_id").alias("a"), F.col("low").alias("b")).distinct()
+    pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    pairs = pairs.select("a", "b", _shingles("text_a").alias("sa"), _shingles("text_b").alias("sb"))
+    joined = connected_components(pairs.where(_similar(F.col("sa"), F.col("sb"))).select("a", "b"))
+    return joined.toDF("a", "b").union(_links_between(met, joined, texts))
+
+
+def _links_between(met: DataFrame, joined: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of components in ``joined`` of which two lines that agree in a band are similar.
+
+    A band's lines are dealt to blocks, and every two blocks are compared.
+    """
+    named = met.join(joined.toDF("line_id", "component"), "line_id", "left")
+    named = named.select("band", "line_id", "size", F.coalesce("component", "line_id").alias("component"))
+    open_ = named.groupBy("band").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+    )
+    members = named.join(open_.where("low < high").select("band", "blocks"), "band")
+    members = members.withColumn("own", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int"))
+    cells = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda k: F.struct(F.least(k, "own").alias("i"), F.greatest(k, "own").alias("j")),
     )
-    # The filter comes after the explosion: below it, it would compute the signatures again.
-    bands = F.when(F.size("bins") > 0, bands)
-    banded = signed.select("line_id", F.explode_outer(bands).alias("in")).select("line_id", "in.*").where("band IS NOT NULL")
-    order = Window.partitionBy("band").orderBy("next", F.xxhash64("line_id", "band"))
-    met = F.array(F.first("line_id").over(order), F.lag("line_id").over(order))
-    pairs = stored(
-        banded.select("line_id", met.alias("met"))
-        .select("line_id", F.explode("met").alias("other"))
-        .where("other != line_id")
-        .select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
-        .distinct(),
-        "line-pairs",
+    cells = members.select("band", "line_id", "component", "own", F.inline(cells)).join(texts, "line_id")
+    line = F.struct("component", _shingles("line").alias("shingles"))
+    cells = (
+        cells.repartition("band", "i", "j")
+        .select("band", "i", "j", "own", line.alias("line"))
+        .groupBy("band", "i", "j")
+        .agg(
+            F.collect_list(F.when(F.col("own") == F.col("i"), F.col("line"))).alias("left"),
+            F.collect_list(F.when(F.col("own") == F.col("j"), F.col("line"))).alias("right"),
+        )
     )
-    wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    sets = stored(_with_shingles(lines.join(wanted, "line_id")).select("line_id", "shingles"), "line-shingles")
-    both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return both.where(shared >= SIMILAR * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+
+    def links(x: Column) -> Column:
+        def linked(y: Column) -> Column:
+            # Within one block, each pair comes in both orders.
+            new = (x["component"] < y["component"]) | ((x["component"] > y["component"]) & (F.col("i") < F.col("j")))
+            return new & _similar(x["shingles"], y["shingles"])
+
+        ends = F.transform(F.filter("right", linked), lambda y: y["component"])
+        return F.transform(F.array_distinct(ends), lambda end: F.struct(x["component"].alias("a"), end.alias("b")))
+
+    return cells.select(F.inline(F.array_distinct(F.flatten(F.transform("left", links))))).distinct()
 
 
 def line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

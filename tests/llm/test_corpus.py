@@ -183,6 +183,21 @@ def test_copies_of_a_line_are_signed_once(spark, monkeypatch):
     assert signed == [1]
 
 
+def test_similar_lines_are_found_among_many_variants(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_SHINGLES", 4000)
+    rnd = random.Random(8)
+
+    def letters(n: int) -> str:
+        return "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    # Made-up lines: all share their beginning, but only the two of a pair share enough.
+    common, pairs = letters(150), 100
+    lines = [common + own + letters(4) for own in (letters(18) for _ in range(pairs)) for _ in range(2)]
+    df = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id for r in line_dedup.line_duplicates(df).collect() if r.dropped}
+    assert found == set(range(1, 2 * pairs, 2))
+
+
 def test_fingerprints_estimate_similarity(spark):
     rnd = random.Random(4)
     texts = [" ".join(str(rnd.randrange(10**6)) for _ in range(n)) for n in (300, 300, 3, 0)] + [None]
