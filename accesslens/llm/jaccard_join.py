@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
@@ -59,16 +59,30 @@ def jaccard_groups(
     take part and give no id to their component.  Repeated rows are all
     returned.  Other columns of ``docs`` are ignored.
     """
+    return _grouped(docs, id_col, text_col, words, percent).select(
+        F.col("doc_id").alias(id_col),
+        "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+    )
+
+
+def _row_hash(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(id_col).cast("long"), text_col)
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int = 4, percent: int = 85) -> DataFrame:
+    """One row per document, with ``row_hash``, ``component`` (null without words) and its smallest id."""
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("row_key"),
+        _row_hash(id_col, text_col).alias("row_hash"),
         F.col(text_col).alias("text"),
     )
     common = docs.sparkSession.sparkContext.broadcast(_common_ngrams(rows, words))
     profile = stored(
         rows.mapInPandas(
             lambda batches: _profiles(batches, words, percent, common.value),
-            "doc_id long, row_key long, set_key long, n_shingles long, rare array<long>",
+            "doc_id long, row_key long, row_hash long, set_key long, n_shingles long, rare array<long>",
         ),
         "jaccard-profiles",
     )
@@ -85,24 +99,26 @@ def jaccard_groups(
         "set_key", "first_id", F.coalesce("component", "set_key").alias("component")
     )
     lowest = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = sets.join(lowest, "component").select("set_key", "component_id")
-    return profile.join(named, "set_key", "left").select(
-        F.col("doc_id").alias(id_col),
-        "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-    )
+    named = sets.where("set_key is not null").join(lowest, "component").select("set_key", "component", "component_id")
+    return profile.join(named, "set_key", "left").select("doc_id", "row_hash", "n_shingles", "component", "component_id")
 
 
 def without_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with the row of the smallest id of each group, and all rows without words.
+    """``docs`` with one row of each group, that of the smallest id, and all rows without words.
 
-    Of rows with a null id only those linked with nothing stay, and of rows
-    that repeat the smallest id, one.
+    Null ids come last.  Of different rows that share the smallest id, and of
+    rows that repeat id and text, one stays.
     """
-    groups = jaccard_groups(docs, id_col, text_col, **options)
-    dropped = groups.select(F.col(id_col).alias("id"), "component_id").where("id > component_id")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("own_id"))
-    return rows.join(dropped, F.col("own_id") == F.col("id"), "left_anti").select("row.*")
+    grouped = _grouped(docs, id_col, text_col, **options).where("n_shingles > 0")
+    versions = grouped.groupBy("component", "doc_id", "row_hash").agg(F.count("*").alias("copies"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_hash")
+    first = versions.groupBy("component").agg(F.min(place)["row_hash"].alias("first"))
+    stays = F.col("row_hash") == F.col("first")
+    marked = versions.join(first, "component").where(~stays | (F.col("copies") > 1))
+    marked = stored(marked.select("row_hash", stays.alias("stays")), "jaccard-marked")
+    rows = docs.select(F.struct("*").alias("row"), _row_hash(id_col, text_col).alias("row_hash"))
+    once = rows.join(marked.where("stays"), "row_hash").groupBy("row_hash").agg(F.first("row").alias("row"))
+    return rows.join(marked, "row_hash", "left_anti").select("row.*").union(once.select("row.*"))
 
 
 def _common_ngrams(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +192,7 @@ def _profiles(
                 new = key is not None and key not in seen
                 rare.append(_rarest(ngrams, percent, common).view(np.int64) if new else None)
                 seen.add(key)
-            yield batch.iloc[part][["doc_id", "row_key"]].assign(
+            yield batch.iloc[part][["doc_id", "row_key", "row_hash"]].assign(
                 set_key=pd.array(keys, dtype="Int64"), n_shingles=sizes, rare=rare
             )
 

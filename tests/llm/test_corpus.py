@@ -64,6 +64,16 @@ def test_similar_documents_equal_brute_force(docs, no_docs):
     assert jaccard_join.jaccard_groups(no_docs).count() == 0
 
 
+def test_one_row_of_a_group_stays_whatever_its_id(spark):
+    near, other = " ".join(f"word{i}" for i in range(60)), "an unrelated text with enough words of its own"
+    rows = [(1, near), (2, f"{near} end"), (2, other), (None, "left alone but for its copy"), (None, "left alone but for its copy")]
+    rows += [(3, "same id and words here"), (3, "same id and  words here"), (4, ""), (4, "")]
+    found = jaccard_join.without_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in found) == sorted(
+        [(1, near), (2, other), (0, rows[3][1]), (3, rows[5][1]), (4, ""), (4, "")]
+    )
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.length(text).cast("string")])
 def test_exact_copies_even_where_digests_collide(docs, no_docs, digest):
     groups: dict[str, list] = {}
