@@ -234,3 +234,15 @@ def test_secrets_are_found_where_they_stand(spark):
     found = {r.doc_id: r for r in found.select("row.doc_id", secrets.written(F.col("known")).alias("known"), "random").collect()}
     assert found[0].known == "assign:2:18" and found[1].known == "access:0:22,hex:28:54"
     assert found[2].known == "" and found[3].known == "" and found[3].random == []
+
+
+def test_random_letters_are_secrets_without_a_digit(spark):
+    # Made-up strings: random letters are the secrets, joined words the ordinary identifiers.
+    rnd = random.Random(5)
+    words = ["account", "manager", "service", "connection", "internal", "response"]
+    secret = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=16)) for _ in range(300)]
+    plain = ["_".join(rnd.choices(words, k=3)) for _ in range(300)]
+    labelled = spark.createDataFrame([(s, 1) for s in secret[1:]] + [(s, 0) for s in plain[1:]], "string string, label int")
+    df = spark.createDataFrame([(f"use {secret[0]} for {plain[0]}",)], "text string")
+    found = secrets.secret_spans(df, secrets.train(labelled)).first()
+    assert [(s.start, s.end) for s in found.random] == [(4, 20)]
