@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.cleaning import rejected_rows, typed_with_keep_flag
 from accesslens.operators.profiling import describe_log, loss_metrics
-from accesslens.sources.files import read_raw_log, write_csv
+from accesslens.sources.files import new_export, publish_export, read_raw_log, write_csv
 
 _KEEP = "__keep"
 
@@ -59,8 +59,15 @@ def run_etl(
     ``src`` and ``dst`` may be on any file system Spark reaches (HDFS, an
     object store, a local folder).  The raw log is read with every column
     as text; a CSV needs a header and may lack the index column.
+
+    Each run writes a folder of its own under ``dst`` and, once that is
+    complete, replaces the earlier export by it: ``current_export`` names the
+    folder to read.  A run that stops changes nothing for readers.
     """
-    return clean_and_export(read_raw_log(spark, src, fmt), dst, single_file, tz)
+    folder = new_export(dst)
+    losses = clean_and_export(read_raw_log(spark, src, fmt), folder, single_file, tz)
+    publish_export(spark, dst, folder)
+    return losses
 
 
 def export_single_file(spark: SparkSession, src: str, dst: str, fmt: str = "csv") -> DataFrame:

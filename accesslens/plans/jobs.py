@@ -11,16 +11,18 @@ that write place their output under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import aggregates as agg
-from accesslens.operators import filters, profiling, sessions, topk
+from accesslens.operators import audience, automation, filters, forecast, navigation, profiling, running, sessions, topk
 from accesslens.operators.cleaning import clean_log as _clean
 from accesslens.operators.cleaning import enforce_types
-from accesslens.plans import etl, reports
+from accesslens.plans import etl, nightly, reports
 from accesslens.schema import RAW_SCHEMA, TABLE_COLUMNS
 from accesslens.sources import catalog
-from accesslens.sources.files import read_clean_log
+from accesslens.sources.files import current_export, read_clean_log
 from accesslens.sources.storage import files_key, new_location, stable_location
 
 
@@ -72,12 +74,12 @@ def quarantine_rejected_rows(spark: SparkSession, warehouse: str) -> DataFrame:
 def etl_clean_log(spark: SparkSession, warehouse: str) -> DataFrame:
     """Clean the raw log, export it as CSV parts, return the loss metrics.
 
-    Each run writes a folder of its own; the session's view ``clean_export``
-    then shows that export, and its ``inputFiles()`` say where it lies.
+    A rerun replaces the export.  The session's view ``clean_export`` then shows
+    it, and its ``inputFiles()`` say where it lies.
     """
-    path = new_location(spark, "clean_export")
-    losses = etl.run_etl(spark, table_path(warehouse, "access_log"), path, fmt="parquet")
-    read_clean_log(spark, path).createOrReplaceTempView("clean_export")
+    dst = stable_location(spark, "exports", "clean_log")
+    losses = etl.run_etl(spark, table_path(warehouse, "access_log"), dst, fmt="parquet")
+    read_clean_log(spark, current_export(spark, dst)).createOrReplaceTempView("clean_export")
     return losses
 
 
@@ -318,6 +320,46 @@ def approx_distinct_clients_and_urls(spark: SparkSession, warehouse: str) -> Dat
     return agg.approx_distinct_clients_and_urls(clean(spark, warehouse))
 
 
+# Visitors, sections and the log's own behaviour.
+
+
+def page_flow(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Moves from page to page within visits, with their first and last pages."""
+    return navigation.page_flow(clean(spark, warehouse))
+
+
+def section_traffic(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Requests, bytes and distinct hosts per section of the site, at every depth."""
+    return audience.section_traffic(clean(spark, warehouse))
+
+
+def arrival_delays(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How late requests arrive in the raw log."""
+    return running.arrival_delays(raw_log(spark, warehouse))
+
+
+def client_retention(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How many clients come back in later months, over the request table, the raw log and the export."""
+    return audience.client_retention(
+        archive(spark, warehouse), clean(spark, warehouse), reloaded_export(spark, warehouse)
+    )
+
+
+def compare_url_periods(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each URL's requests and errors in the request table and in the newer raw log."""
+    return audience.compare_url_periods(archive(spark, warehouse), clean(spark, warehouse))
+
+
+def automated_clients(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The signs of automation in each host's requests."""
+    return automation.automated_clients(clean(spark, warehouse))
+
+
+def traffic_forecast(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Expected requests of each hour in the week from 24 November 2025 on."""
+    return forecast.traffic_forecast(clean(spark, warehouse), dt.datetime(2025, 11, 24))
+
+
 # Reports on the request table and the reloaded export.
 
 
@@ -389,17 +431,36 @@ def incremental_table_load(spark: SparkSession, warehouse: str) -> DataFrame:
     return catalog.request_table(spark, name)
 
 
+def nightly_log_load(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Take in the raw log on top of the archive and return the request table's daily summary.
+
+    As in ``incremental_table_load`` there is one table per archive and a batch
+    is known by its files, so a rerun adds nothing.
+    """
+    archived = files_key(spark, table_path(warehouse, "archive_requests"))
+    logged = files_key(spark, table_path(warehouse, "access_log"))
+    name = f"nightly_{archived}"
+    nightly.create_nightly_tables(spark, name, stable_location(spark, "nightly", name))
+    nightly.adopt_requests(archive(spark, warehouse), name, "archive_requests")
+    nightly.load_delivery(raw_log(spark, warehouse), name, f"access_log-{logged}")
+    return nightly.daily_summary(spark, name)
+
+
 def over_warehouse_views(sql: str) -> str:
     """Prefix a standard SQL statement with the derived log views it may read.
 
     The statement may read ``clean_log`` (the clean rows of ``access_log``),
+    ``delivered_log`` (the same without repeated deliveries),
     ``request_table`` (``archive_requests``) and ``reloaded_export`` (the
     typed ``cleaned_export``), defined here over the warehouse tables.
     """
     from accesslens.operators.cleaning import CLEAN_LOG_SQL, RELOAD_CLEAN_LOG_SQL
 
-    return (
+    views = (
         f"WITH clean_log AS ({CLEAN_LOG_SQL}),\n"
+        f"delivered_log AS ({CLEAN_LOG_SQL.replace('FROM access_log', 'FROM (SELECT DISTINCT * FROM access_log)')}),\n"
         f"request_table AS (SELECT * FROM archive_requests),\n"
-        f"reloaded_export AS ({RELOAD_CLEAN_LOG_SQL})\n{sql}"
+        f"reloaded_export AS ({RELOAD_CLEAN_LOG_SQL})"
     )
+    sql = sql.strip()
+    return f"{views},\n{sql.removeprefix('WITH ')}" if sql.startswith("WITH ") else f"{views}\n{sql}"

@@ -7,7 +7,10 @@ whitespace trimming) and write wall-clock times as ``yyyy-MM-dd HH:mm:ss``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from accesslens.operators.cleaning import enforce_types
@@ -84,3 +87,24 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Write a new folder ``path`` holding exactly one CSV part file."""
     write_csv(df, path, single_file=True)
+
+
+def new_export(dst: str) -> str:
+    """A new folder for one run's export under the destination ``dst``."""
+    return f"{dst.rstrip('/')}/export-{uuid.uuid4().hex}"
+
+
+def publish_export(spark: SparkSession, dst: str, folder: str) -> None:
+    """Make a completed export in ``folder`` the current one of ``dst``.
+
+    The switch is one small file, so readers see the whole earlier export or
+    the whole new one.  Earlier exports stay until the caller removes them.
+    """
+    entry = spark.createDataFrame([(folder.rsplit("/", 1)[1],)], "folder string")
+    entry.select("folder", F.current_timestamp().alias("at")).coalesce(1).write.mode("append").parquet(f"{dst}/_exports")
+
+
+def current_export(spark: SparkSession, dst: str) -> str:
+    """The folder of the export that ``dst`` shows, whichever session wrote it."""
+    found = spark.read.schema("folder string, at timestamp").parquet(f"{dst}/_exports")
+    return f"{dst.rstrip('/')}/{found.agg(F.max_by('folder', 'at')).first()[0]}"

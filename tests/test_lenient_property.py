@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -26,7 +27,8 @@ def _expected_int(text, bits):
 
 def _expected_number(text):
     t = text.strip(" ")
-    return float(t) if _NUMBER_RULE.fullmatch(t) else None
+    # Numbers beyond the range of a double do not count as numbers.
+    return float(t) if _NUMBER_RULE.fullmatch(t) and math.isfinite(float(t)) else None
 
 
 def _samples(n=3000, seed=11):

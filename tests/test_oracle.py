@@ -11,8 +11,18 @@ from __future__ import annotations
 import pytest
 
 from accesslens.operators import aggregates as agg
-from accesslens.operators import cleaning, filters, profiling, sessions, topk
-from accesslens.plans import jobs, reports
+from accesslens.operators import (
+    audience,
+    automation,
+    cleaning,
+    filters,
+    navigation,
+    profiling,
+    running,
+    sessions,
+    topk,
+)
+from accesslens.plans import jobs, nightly, reports
 from log_tables import assert_rows_equal, duck_rows, warehouse
 
 # (job, statement, whether row order is part of the result)
@@ -92,6 +102,13 @@ CASES = {
         "UNION ALL SELECT host, time, method, url, bytes, datetime, response FROM clean_log",
         False,
     ),
+    "nightly_log_load": (jobs.nightly_log_load, nightly.NIGHTLY_LOG_LOAD_SQL, False),
+    "page_flow": (jobs.page_flow, navigation.PAGE_FLOW_SQL, False),
+    "arrival_delays": (jobs.arrival_delays, running.ARRIVAL_DELAYS_SQL, False),
+    "client_retention": (jobs.client_retention, audience.CLIENT_RETENTION_SQL, False),
+    "compare_url_periods": (jobs.compare_url_periods, audience.COMPARE_URL_PERIODS_SQL, False),
+    "section_traffic": (jobs.section_traffic, audience.SECTION_TRAFFIC_SQL, False),
+    "automated_clients": (jobs.automated_clients, automation.AUTOMATED_CLIENTS_SQL, False),
 }
 
 

@@ -206,7 +206,8 @@ def test_report_bundle_summary_scans_once(spark):
     df = traffic_reports_summary(jobs.reloaded_export(spark, warehouse("sf0.01")))
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan parquet" not in text and "Scan ExistingRDD" in text
+    # All reports read the stored aggregate; none scans the log again.
+    assert "report_aggregate" in text and "cleaned_export" not in text
 
 
 def test_sort_report_and_preview(spark):
