@@ -10,24 +10,34 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections import defaultdict
+from collections.abc import Callable
 from functools import cache
 from heapq import heappop, heappush
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.hashing import slices
 
-#: Encoded pieces of text that a worker remembers at most.
+#: Encoded pieces of text that a worker remembers from one batch to the next at most.
 REMEMBERED = 500_000
 #: Characters that str.split() takes for white space and Unicode does not.
 _SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 _SPACES = regex.compile(r"\p{White_Space}+")
 
 
+def _folded(text: str) -> str:
+    """Composed, lower-case text; unlike ``str.lower``, a sigma at the end of a word is like any other."""
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte: printable ones for themselves, the rest from U+0100 on."""
     shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -62,9 +72,9 @@ class WordBpe:
         self.last = np.array([vocab.get(c + suffix, -1) for c in letters])
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.word = regex.compile(pattern)
-        self.special = {text: np.uint32(i).tobytes() for text, i in special.items()}
+        self.special = special
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.known: dict[str, bytes] = {}
+        self._forget()
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of symbols; -1 where they do not merge."""
@@ -72,19 +82,18 @@ class WordBpe:
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pairs, self.rank_of[at], -1)
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as packed unsigned 32-bit integers."""
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, end to end, and how many each has."""
         data = [w.encode("utf-8", "replace") for w in words]
         joined = np.frombuffer(b"".join(data), dtype=np.uint8)
-        word = np.repeat(np.arange(len(data)), [len(d) for d in data])
+        word = np.repeat(np.arange(len(data)), np.fromiter(map(len, data), np.int64, len(data)))
         ends = np.append(word[1:] != word[:-1], True)[: len(word)]
         symbols = np.where(ends, self.last[joined], self.inner[joined])
         word, symbols = word[symbols >= 0], symbols[symbols >= 0]
         if len(self.pairs):
             self._merge(symbols, word)
-        word, symbols = word[symbols >= 0], symbols[symbols >= 0].astype(np.uint32)
-        packed, ends = symbols.tobytes(), (4 * np.cumsum(np.bincount(word, minlength=len(data)))).tolist()
-        return [packed[lo:hi] for lo, hi in zip([0, *ends], ends)]
+        word, symbols = word[symbols >= 0], symbols[symbols >= 0]
+        return symbols.astype(np.uint32), np.bincount(word, minlength=len(data))
 
     def _merge(self, symbols: np.ndarray, word: np.ndarray) -> None:
         """Merge ``symbols`` in place; what a merge takes up becomes -1."""
@@ -131,27 +140,84 @@ class WordBpe:
             enter(np.concatenate((at[follower >= 0], before[at][before[at] >= 0])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each whole text, packed; none for null."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.known.update(self.special)
-        pieces = set().union(*map(self._pieces, texts))
-        new = {p: [p] if p.isalpha() else self.word.findall(p) for p in pieces - self.known.keys()}
-        words = [*{w for ws in new.values() for w in ws}]
-        ids = dict(zip(words, self.encode_words(words)))
-        self.known.update((piece, b"".join([ids[w] for w in ws])) for piece, ws in new.items())
-        return [b"".join(map(self.known.__getitem__, self._pieces(t))) for t in texts]
-
-    def _pieces(self, text: str | None) -> list[str]:
-        """Special tokens, and runs without white space, which no word crosses."""
-        if not text:
-            return []
-        if self.special_pattern and "<" in text and len(parts := self.special_pattern.split(text)) > 1:
-            return [p for k, part in enumerate(parts) for p in ([part] if k % 2 else self._pieces(part))]
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        if any(c in text for c in _SPLIT_ONLY):
-            return [p for p in _SPACES.sub(" ", text).lower().split(" ") if p]
-        return text.lower().split()
+        """The ids of each whole text, packed; none for null.
+
+        Texts become rows of piece numbers first, so that the new words of all of
+        them are merged together.
+        """
+        if len(self.sizes) > REMEMBERED:
+            self._forget()
+        rows = []
+        for part in slices(texts):
+            pieces = self._pieces(texts[part])
+            coded = pieces.flatten().dictionary_encode()
+            rows.append((self._number(coded.dictionary.to_pylist())[coded.indices.to_numpy()], pieces.offsets.to_numpy()))
+        self._learn()
+        found = []
+        for numbers, offsets in rows:
+            ids, ends = self._laid_out(numbers)
+            packed, cuts = ids.tobytes(), (4 * ends[offsets]).tolist()
+            found += [packed[lo:hi] for lo, hi in zip(cuts[:-1], cuts[1:])]
+        return found
+
+    def _forget(self) -> None:
+        """Know no pieces but the special tokens, which are written with a space before them."""
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self._number([f" {text}" for text in self.special])
+        self.ids = np.array([*self.special.values()], np.uint32)
+        self.starts, self.sizes = np.arange(len(self.ids)), np.ones(len(self.ids), np.int64)
+
+    def _number(self, pieces: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
+
+    def _laid_out(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered pieces, end to end, and where each piece begins and the last one ends."""
+        sizes = self.sizes[numbers]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        return self.ids[np.repeat(self.starts[numbers] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+    def _learn(self) -> None:
+        """Find the ids of all pieces numbered since the last time, and of the words in them."""
+        known = len(self.sizes)
+        pieces = [*islice(self.numbers, known, None)]
+        cut = {p: ws for p in pieces if not p.isalpha() and (ws := self.word.findall(p)) != [p]}
+        parts = self._number([*chain.from_iterable(cut.values())])
+        self._add([p for p in islice(self.numbers, known, None) if p not in cut], self.encode_words)
+        self._add([*cut], lambda _: self._joined(parts, [*map(len, cut.values())]))
+
+    def _joined(self, parts: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = self._laid_out(parts)
+        return ids, np.diff(ends[np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))])
+
+    def _add(self, pieces: list[str], encode: Callable) -> None:
+        ids, sizes = encode(pieces)
+        numbers, more = self._number(pieces), len(self.numbers) - len(self.sizes)
+        self.starts, self.sizes = (np.append(a, np.zeros(more, np.int64)) for a in (self.starts, self.sizes))
+        self.starts[numbers], self.sizes[numbers] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
+        self.ids = np.append(self.ids, ids)
+
+    def _pieces(self, texts: list[str | None]) -> pa.ListArray:
+        """Of each text the special tokens, and runs without white space, which no word crosses."""
+        plain, rare = [], {}
+        for i, text in enumerate(texts):
+            text = text or ""
+            if any(c in text for c in _SPLIT_ONLY) or self.special_pattern and "<" in text and self.special_pattern.search(text):
+                rare[i] = self._rare_pieces(text)
+                text = ""
+            plain.append(_folded(text))
+        pieces = pc.utf8_split_whitespace(pa.array(plain, pa.string()))
+        if rare:
+            order = np.arange(len(plain))
+            order[[*rare]] = np.arange(len(rare)) + len(plain)
+            pieces = pa.concat_arrays([pieces, pa.array([*rare.values()], pieces.type)]).take(pa.array(order))
+        return pieces
+
+    def _rare_pieces(self, text: str) -> list[str]:
+        parts = self.special_pattern.split(text) if self.special_pattern else [text]
+        found = []
+        for k, part in enumerate(parts):
+            found += [f" {part}"] if k % 2 else [p for p in _SPACES.sub(" ", _folded(part)).split(" ") if p]
+        return found
 
     def decode(self, ids: bytes) -> str:
         """The tokens of ``ids``, with a space between; unknown ids are left out."""
@@ -175,8 +241,7 @@ def codec(spark, path: str):
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        every, tokenizer = texts.tolist(), _loaded(source.value)
-        return pd.Series([ids for part in slices(every) for ids in tokenizer.encode(every[part])], dtype=object)
+        return pd.Series(_loaded(source.value).encode(texts.tolist()), dtype=object)
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:

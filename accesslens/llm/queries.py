@@ -17,9 +17,11 @@ from accesslens.llm import (
     chat,
     exact_dedup,
     fingerprints,
+    importance,
     jaccard_join,
     line_dedup,
     mixing,
+    packing,
     quality,
     secrets,
     warc,
@@ -116,3 +118,16 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secrets.written(F.col("known")), 256).alias("base_sha256"),
         secrets.written(F.sort_array(F.concat("known", "random"))).alias("spans"),
     )
+
+
+def target_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and which quarter of them is drawn."""
+    ranks = importance.importance_ranks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return ranks.drop("version")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048."""
+    pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer_path())
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.packed(pieces)

@@ -121,8 +121,9 @@ def test_tokens_equal_the_tokenizers_library(docs):
     own, rnd = bpe.WordBpe(open(path, encoding="utf-8").read()), random.Random(2)
     letters = "abETHE'sll  \t\x1c\x85İΣß①٣中👍!.<|endoftext|>é"
     texts = ["".join(rnd.choices(letters, k=30)) + "<|endoftext|>a" for _ in range(500)]
+    texts += ["A <|ENDOFTEXT|> b", "<|endoftext|>", "  x\u3000y ", "..'s", None, "", "\x1c"]
     for text, ids in zip(texts, own.encode(texts)):
-        assert np.frombuffer(ids, np.uint32).tolist() == known.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, np.uint32).tolist() == known.encode(text or "", add_special_tokens=False).ids
 
 
 def test_archive_round_trip(spark):
