@@ -130,37 +130,42 @@ class Search:
         self.taken = np.zeros(self.scores.shape, bool)
 
     def visit(self, rows: pd.DataFrame) -> None:
-        ids, labels, whole = rows["id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["whole"], np.int64)
+        ids, labels, whole = rows["id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["whole"], np.int64).astype(float)
         coded = _matrix(rows["bits"], np.uint64), rows["along"].to_numpy(), rows["rest"].to_numpy()
         for start in range(0, len(self.ids), CHUNK):
             part = slice(start, start + CHUNK)
-            low, high = score_bounds(self.whole[part].astype(float), self.turn, *coded)
-            wanted = (self.labels[part, None] == labels) == self.same_label
-            wanted &= self.ids[part, None] != ids
-            for slot in range(self.ranges.shape[1]):
-                self._visit(part, slot, wanted, low, high, ids, whole)
-
-    def _visit(self, part: slice, slot: int, wanted: np.ndarray, low: np.ndarray, high: np.ndarray, ids: np.ndarray, whole: np.ndarray) -> None:
+            anchors = self.whole[part].astype(float)
+            low, high = score_bounds(anchors, self.turn, *coded)
+            wanted = ((self.labels[part, None] == labels) == self.same_label) & (self.ids[part, None] != ids)
+            near = [wanted & self._near(part, slot, wanted, low, high) for slot in range(self.ranges.shape[1])]
+            rest = np.flatnonzero(np.logical_or.reduce(near).any(0))
+            # Whole numbers below 2^53, which doubles multiply and add without rounding.
+            scores = (anchors @ whole[rest].T).astype(np.int64)
+            for slot, found in enumerate(near):
+                self._keep(part, slot, found[:, rest], scores, ids[rest])
+
+    def _near(self, part: slice, slot: int, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The rows whose interval says that they may be among the best in the range."""
+        least, most = self.ranges[part, slot, 0, None], self.ranges[part, slot, 1, None]
+        floor = np.maximum(least, self.scores[part, slot, -1:]).astype(float)
+        if low.shape[1] >= self.most:
+            # So many rows surely in the range beat every row that can't reach the last of them.
+            sure = np.where(wanted & (low >= least) & (high <= most), low, -np.inf)
+            floor = np.maximum(floor, np.partition(sure, -self.most, axis=1)[:, -self.most, None])
+        return (high >= floor) & (low <= most)
+
+    def _keep(self, part: slice, slot: int, near: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Merge the rows in the range into the best so far."""
         least, most = self.ranges[part, slot, 0, None], self.ranges[part, slot, 1, None]
-        near = wanted & (high >= least) & (low <= most)
-        # So many rows surely in the range beat every row that can't reach the last of them.
-        sure = np.where(near & (low >= least) & (high <= most), low, -np.inf)
-        floor = self.scores[part, slot, -1].astype(float)
-        if sure.shape[1] >= self.most:
-            floor = np.maximum(floor, np.partition(sure, -self.most, axis=1)[:, -self.most])
-        near &= high >= floor[:, None]
-        anchor, row = np.nonzero(near)
-        if not len(anchor):
-            return
-        score = np.concatenate(
-            [np.einsum("ij,ij->i", self.whole[part][anchor[at]], whole[row[at]]) for at in _parts(len(anchor))]
-        )
-        inside = (score >= least[anchor, 0]) & (score <= most[anchor, 0])
-        anchor, row, score = anchor[inside], row[inside], score[inside]
+        scores = np.where(near & (scores >= least) & (scores <= most), scores, LOW)
+        floor = self.scores[part, slot, -1:]
+        if scores.shape[1] > self.most:
+            floor = np.maximum(floor, np.partition(scores, -self.most, axis=1)[:, -self.most, None])
+        anchor, row = np.nonzero((scores >= floor) & (scores > LOW))
         old_anchor, old_place = np.nonzero(self.taken[part, slot])
-        anchor = np.concatenate((old_anchor, anchor))
-        score = np.concatenate((self.scores[part, slot][old_anchor, old_place], score))
+        score = np.concatenate((self.scores[part, slot][old_anchor, old_place], scores[anchor, row]))
         number = np.concatenate((self.found[part, slot][old_anchor, old_place], ids[row]))
+        anchor = np.concatenate((old_anchor, anchor))
         order = np.lexsort((number, -score, anchor))
         anchor, score, number = anchor[order], score[order], number[order]
         place = np.arange(len(anchor)) - np.searchsorted(anchor, anchor)
@@ -174,10 +179,6 @@ class Search:
         return pd.DataFrame({"anchor_id": self.ids[anchor], "slot": slot + 1, "id": self.found[at], "score": self.scores[at]})
 
 
-def _parts(n: int, size: int = 1 << 16) -> Iterator[slice]:
-    return (slice(lo, lo + size) for lo in range(0, n, size))
-
-
 def _each(n: int) -> Column:
     """A row for each number below ``n``."""
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
