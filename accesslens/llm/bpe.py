@@ -11,23 +11,24 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from heapq import heappop, heappush
 from itertools import chain, count, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.hashing import slices
-
 #: Encoded pieces of text that a worker remembers from one batch to the next at most.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+#: Words that are merged together.
+BATCH_WORDS = 1 << 16
+#: Bytes of text, or of ids, that exist as Python objects at a time.
+SLICE_BYTES = 1 << 22
 #: Characters that str.split() takes for white space and Unicode does not.
 _SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 _SPACES = regex.compile(r"\p{White_Space}+")
@@ -56,9 +57,9 @@ class WordBpe:
         spec = json.loads(description)
         vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = np.full(max(*vocab.values(), *special.values()) + 1, None, dtype=object)
-        for token, i in (*vocab.items(), *special.items()):
-            self.tokens[i] = token
+        named = {i: token for token, i in (*vocab.items(), *special.items())}
+        self.tokens = pa.array([named.get(i) for i in range(max(named) + 1)], pa.string())
+        self.known = np.array([i in named for i in range(len(self.tokens))])
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         made = {left + right: rank for rank, (left, right) in enumerate(merges)}
         if len(made) < len(merges) or any(made.get(x, -1) >= rank for rank, m in enumerate(merges) for x in m):
@@ -84,6 +85,9 @@ class WordBpe:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, end to end, and how many each has."""
+        if len(words) > BATCH_WORDS:
+            found = [self.encode_words(words[i : i + BATCH_WORDS]) for i in range(0, len(words), BATCH_WORDS)]
+            return np.concatenate([ids for ids, _ in found]), np.concatenate([sizes for _, sizes in found])
         data = [w.encode("utf-8", "replace") for w in words]
         joined = np.frombuffer(b"".join(data), dtype=np.uint8)
         word = np.repeat(np.arange(len(data)), np.fromiter(map(len, data), np.int64, len(data)))
@@ -139,26 +143,28 @@ class WordBpe:
             before[follower[follower >= 0]] = at[follower >= 0]
             enter(np.concatenate((at[follower >= 0], before[at][before[at] >= 0])))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each whole text, packed; none for null.
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each whole text, packed as unsigned 32-bit integers; none for null.
 
         Texts become rows of piece numbers first, so that the new words of all of
-        them are merged together.
+        them are merged together.  Few texts at a time exist as Python objects.
         """
-        if len(self.sizes) > REMEMBERED:
-            self._forget()
         rows = []
-        for part in slices(texts):
-            pieces = self._pieces(texts[part])
+        for part in _parts(texts, SLICE_BYTES):
+            pieces = self._pieces(part.to_pylist())
             coded = pieces.flatten().dictionary_encode()
             rows.append((self._number(coded.dictionary.to_pylist())[coded.indices.to_numpy()], pieces.offsets.to_numpy()))
         self._learn()
-        found = []
+        found = [pa.array([], pa.binary())]
         for numbers, offsets in rows:
             ids, ends = self._laid_out(numbers)
-            packed, cuts = ids.tobytes(), (4 * ends[offsets]).tolist()
-            found += [packed[lo:hi] for lo, hi in zip(cuts[:-1], cuts[1:])]
-        return found
+            cuts = (4 * ends[offsets]).astype(np.int32)
+            found.append(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(ids)]))
+        if len(self.sizes) > REMEMBERED:
+            # Now rather than later: Spark keeps idle workers, and other jobs need the memory.
+            self._forget()
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(found)
 
     def _forget(self) -> None:
         """Know no pieces but the special tokens, which are written with a space before them."""
@@ -168,7 +174,7 @@ class WordBpe:
         self.starts, self.sizes = np.arange(len(self.ids)), np.ones(len(self.ids), np.int64)
 
     def _number(self, pieces: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
+        return np.fromiter(map(self.numbers.__getitem__, pieces), np.int32, len(pieces))
 
     def _laid_out(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of numbered pieces, end to end, and where each piece begins and the last one ends."""
@@ -219,11 +225,27 @@ class WordBpe:
             found += [f" {part}"] if k % 2 else [p for p in _SPACES.sub(" ", _folded(part)).split(" ") if p]
         return found
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens of ``ids``, with a space between; unknown ids are left out."""
-        numbers = np.frombuffer(ids, np.uint32)
-        found = self.tokens[numbers[numbers < len(self.tokens)]].tolist()
-        return " ".join(found if None not in found else filter(None, found))
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The tokens of each row of ``ids``, with a space between; unknown ids are left out, null has none."""
+        found = [pa.array([], pa.string())]
+        for part in _parts(ids, SLICE_BYTES):
+            ends = np.concatenate(([0], np.cumsum(pc.binary_length(part).fill_null(0).to_numpy()))) // 4
+            numbers = np.frombuffer(b"".join(filter(None, part.to_pylist())), np.uint32)
+            known = numbers < len(self.tokens)
+            known[known] = self.known[numbers[known]]
+            ends = np.concatenate(([0], np.cumsum(known)))[ends]
+            rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.tokens.take(pa.array(numbers[known])))
+            found.append(pc.binary_join(rows, " "))
+        return pa.concat_arrays(found)
+
+
+def _parts(rows: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive parts of text or binary ``rows`` of about ``size`` bytes each, whole rows always."""
+    ends, start = np.cumsum(pc.binary_length(rows).fill_null(0).to_numpy()), 0
+    while start < len(rows):
+        stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size)) + 1
+        yield rows[start:stop]
+        start = stop
 
 
 @cache
@@ -239,13 +261,13 @@ def codec(spark, path: str):
     with open(path, encoding="utf-8") as file:
         source = spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(_loaded(source.value).encode(texts.tolist()), dtype=object)
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        return _loaded(source.value).encode(texts)
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(_loaded(source.value).decode)
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        return _loaded(source.value).decode(ids)
 
     return encode, decode
 

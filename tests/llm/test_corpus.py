@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -122,8 +124,13 @@ def test_tokens_equal_the_tokenizers_library(docs):
     letters = "abETHE'sll  \t\x1c\x85İΣß①٣中👍!.<|endoftext|>é"
     texts = ["".join(rnd.choices(letters, k=30)) + "<|endoftext|>a" for _ in range(500)]
     texts += ["A <|ENDOFTEXT|> b", "<|endoftext|>", "  x\u3000y ", "..'s", None, "", "\x1c"]
-    for text, ids in zip(texts, own.encode(texts)):
-        assert np.frombuffer(ids, np.uint32).tolist() == known.encode(text or "", add_special_tokens=False).ids
+    coded = own.encode(pa.array(texts))
+    for text, ids, decoded in zip(texts, coded.to_pylist(), own.decode(coded).to_pylist()):
+        expected = known.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(ids, np.uint32).tolist() == expected
+        assert decoded == known.decode(expected, skip_special_tokens=False)
+    odd = pa.array([None, b"", np.array([320, 10**9, 320], np.uint32).tobytes()])
+    assert own.decode(odd).to_pylist() == ["", "", known.decode([320, 320])]
 
 
 def test_archive_round_trip(spark):
@@ -164,6 +171,21 @@ def test_only_whole_conversations_are_rendered(spark):
     assert found[5].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>user\nother<|im_end|>\n"
 
 
+def test_a_conversation_is_one_row_whatever_its_turn_numbers(spark):
+    # Made-up chat turns: numbers on both sides of a part's end, a null one, a very long conversation and a prefix of it.
+    rows = [(1, 1023, "user", "a"), (1, 1024, "user", "b"), (2, 0, "user", "c"), (2, None, "user", "d"), (2, -5, "user", "e")]
+    rows += [(c, t, "user", str(t)) for c, n in ((3, 3000), (4, 2000)) for t in range(n)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.chat_texts(turns).collect()
+
+    def text(said):
+        return "".join(f"<|im_start|>user\n{s}<|im_end|>\n" for s in said)
+
+    expected = [(1, 2, 1, text("ab")), (2, 3, 1, text("ecd")), (3, 3000, 1, text(range(3000)))]
+    assert sorted(map(tuple, found)) == expected
+    assert chat.chat_texts(turns.limit(0)).count() == 0
+
+
 def test_similar_lines_stay_once(spark):
     line = "a long line about rivers and mountains that many pages repeat word for word every single time"
     rows = [(2, f"{line}\nunlike anything else here"), (1, f"first words\n\n{line}"), (3, line.replace("time", "day")), (4, None)]
@@ -237,6 +259,21 @@ def test_secrets_are_found_where_they_stand(spark):
     assert found[2].known == "" and found[3].known == "" and found[3].random == []
 
 
+def test_very_long_strings_are_scanned_in_time_and_empty_tables_too(spark):
+    # A made-up string, far longer than any secret.
+    text = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz_", k=200_000))
+    labelled = spark.createDataFrame([("qzxjvkwq", 1), ("river_stone", 0), ("", 0), ("a", 1)], "string string, label int")
+    ratios = secrets.train(labelled)
+    df = spark.createDataFrame([(text,), (None,)], "text string")
+    start = time.monotonic()
+    found = secrets.secret_spans(df, ratios).collect()
+    assert time.monotonic() - start < 30
+    pairs = [secrets.LETTERS.index(a) * 41 + secrets.LETTERS.index(b) + 42 for a, b in zip(text, text[1:])]
+    likelier = sum(ratios[p] for p in pairs) > np.log(secrets.ODDS)
+    assert sorted(len(r.random) for r in found) == sorted([0, int(likelier)])
+    assert secrets.secret_spans(df.limit(0), ratios).count() == 0
+
+
 def test_random_letters_are_secrets_without_a_digit(spark):
     # Made-up strings: random letters are the secrets, joined words the ordinary identifiers.
     rnd = random.Random(5)
