@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns that are hashed, and rendered, together; a longer conversation is rendered in parts.
+#: Turn numbers that are hashed, and rendered, together; longer conversations are joined from such parts.
 TURNS = 1024
 
 
@@ -54,7 +54,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def chat_texts(conversations: DataFrame) -> DataFrame:
-    """The text of each maximal conversation: ``conv_id``, ``part``, ``turns``, ``copies``, ``text``.
+    """The text of each maximal conversation, one row each: ``conv_id``, ``turns``, ``copies``, ``text``.
 
     ``conversations`` has a row per turn: conv_id, turn, role, text.  Rows
     without conv_id belong to no conversation.  Repeated rows count once, a null
@@ -76,9 +76,12 @@ def chat_texts(conversations: DataFrame) -> DataFrame:
             F.lit("<|im_start|>"), t["role"], F.lit("\n"), F.replace(t["text"], F.lit("<|"), F.lit("< |")), F.lit("<|im_end|>\n")
         ),
     )
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct("part", "text"))), lambda p: p["text"])
     return (
         turns.join(maximal_conversations(turns), "conv_id")
-        .groupBy("conv_id", "part", "copies")
+        .groupBy("conv_id", "copies", "part")
         .agg(F.count("*").alias("turns"), F.array_join(said, "").alias("text"))
-        .select("conv_id", "part", "turns", "copies", "text")
+        .groupBy("conv_id", "copies")
+        .agg(F.sum("turns").alias("turns"), F.array_join(in_order, "").alias("text"))
+        .select("conv_id", "turns", "copies", "text")
     )
