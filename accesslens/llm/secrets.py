@@ -80,8 +80,7 @@ def train(labelled: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of neighbouring characters, random against ordinary."""
     size = len(LETTERS) + 1
     string = F.lower("string")
-    pairs = F.transform(F.sequence(F.lit(1), F.length(string) - 1), lambda i: F.substring(string, i, F.lit(2)))
-    counts = labelled.where(F.length("string") > 1).select("label", F.explode(pairs).alias("pair"))
+    counts = labelled.select("label", F.explode(_pairs(string)).alias("pair"))
     counts = counts.groupBy("label", _number("pair").alias("number")).count()  # size * size * 2 rows at most
     seen = [[[1.0] * size for _ in range(size)] for _ in range(2)]
     for r in counts.collect():
@@ -93,6 +92,11 @@ def train(labelled: DataFrame) -> list[float]:
     ]
 
 
+def _pairs(string: Column) -> Column:
+    """All neighbouring characters, in one pass: a substring would walk from the start for each."""
+    return F.regexp_extract_all(string, F.lit("(?s)(?=(..))"), 1)
+
+
 def _number(pair: Column | str) -> Column:
     first, second = (F.instr(F.lit(LETTERS), F.substring(pair, i, 1)) for i in (1, 2))
     return first * (len(LETTERS) + 1) + second
@@ -112,8 +116,7 @@ def secret_spans(docs: DataFrame, ratios: list[float], text_col: str = "text") -
 
     def ratio(span: Column) -> Column:
         string = F.lower(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
-        steps = F.sequence(F.lit(1), F.length(string) - 1)
-        return F.aggregate(steps, F.lit(0.0), lambda s, i: s + F.get(table, _number(F.substring(string, i, F.lit(2)))))
+        return F.aggregate(_pairs(string), F.lit(0.0), lambda s, pair: s + F.get(table, _number(pair)))
 
     def new(span: Column) -> Column:
         overlap = F.exists("known", lambda k: (k["start"] < span["end"]) & (k["end"] > span["start"]))
