@@ -26,8 +26,6 @@ BANDS, BAND_VALUES, BIN_BITS = 7, 3, 5
 SIMILAR = 80
 #: Shingles of a block of lines; a task compares two blocks at a time.
 BLOCK_SHINGLES = 1 << 16
-#: A line is cut into pieces that begin so many characters apart, as finding a character takes a walk from the start.
-PIECE_CHARS = 64
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -36,26 +34,23 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.xxhash64(text_col).alias("version"),
         F.posexplode(F.split(F.coalesce(text_col, F.lit("")), "\n")).alias("line_no", "line"),
     )
-    return rows.withColumn("line_id", F.md5(F.lower("line")))
+    return rows.withColumn("line_id", F.unhex(F.md5(F.lower("line"))))
 
 
 def _banded(texts: DataFrame) -> DataFrame:
     """``line_id``, ``size`` (shingles, with repeats) and ``bands`` of each of the distinct lines."""
-    begins = F.sequence(F.lit(1), F.length("line") - SHINGLE_CHARS + 1, F.lit(PIECE_CHARS))
-    pieces = F.transform(begins, lambda i: F.substring("line", i, F.lit(PIECE_CHARS + SHINGLE_CHARS - 1)))
-    places = F.explode(F.sequence(F.lit(1), F.length("piece") - SHINGLE_CHARS + 1))
-    hashes = (
-        texts.select("line_id", F.explode(pieces).alias("piece"))
-        .select("line_id", "piece", places.alias("at"))
-        .select("line_id", F.xxhash64(F.substring("piece", F.col("at"), F.lit(SHINGLE_CHARS))).alias("hash"))
-        .withColumn("bin", F.shiftrightunsigned("hash", 64 - BIN_BITS))
+    size = F.length("line") - SHINGLE_CHARS + 1
+    # With four bytes for every character, each shingle is found without a walk from the start of the line.
+    # The outer loop over one element keeps Spark from encoding the line anew for each shingle.
+    hashes = F.transform(
+        F.array(F.encode("line", "UTF-32")),
+        lambda wide: F.transform(
+            F.sequence(F.lit(1), 4 * size, F.lit(4)), lambda at: F.xxhash64(F.substring(wide, at, F.lit(4 * SHINGLE_CHARS)))
+        ),
     )
-    # Only the smallest hash of each bin matters to a signature, so the others need not be gathered.
-    least = [F.min(F.when(F.col("bin") == k, F.col("hash"))).alias(f"least{k}") for k in range(1 << BIN_BITS)]
-    smallest = hashes.groupBy("line_id").agg(F.count("*").alias("size"), *least)
-    smallest = smallest.select("line_id", "size", F.array_compact(F.array(*(f"least{k}" for k in range(1 << BIN_BITS)))).alias("hashes"))
+    signed = texts.select("line_id", size.alias("size"), F.get(hashes, F.lit(0)).alias("hashes"))
     bands = (F.xxhash64(F.lit(k), F.slice("bins", BAND_VALUES * k + 1, BAND_VALUES)) for k in range(BANDS))
-    return one_permutation(smallest, "hashes", "bins", BIN_BITS).select("line_id", "size", F.array(*bands).alias("bands"))
+    return one_permutation(signed, "hashes", "bins", BIN_BITS).select("line_id", "size", F.array(*bands).alias("bands"))
 
 
 def _shingles(line: str) -> Column:
@@ -72,7 +67,7 @@ def _similar(a: Column, b: Column) -> Column:
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``line_id`` that connect what the similar pairs of all bands connect."""
     texts = lines.select(F.lower("line").alias("line")).where(F.regexp_like("line", F.lit(LONG_ENOUGH))).distinct()
-    texts = stored(texts.select(F.md5("line").alias("line_id"), "line"), "lines")
+    texts = stored(texts.select(F.unhex(F.md5("line")).alias("line_id"), "line"), "lines")
     banded = stored(_banded(texts), "line-bands").select("line_id", "size", F.explode("bands").alias("band"))
     lowest = banded.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
     met = stored(banded.join(lowest.drop("high"), "band"), "line-meetings")
