@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.llm.tables import give_back_memory
+
 #: Encoded pieces of text that a worker remembers from one batch to the next at most.
 REMEMBERED = 300_000
 #: Words that are merged together.
@@ -161,9 +163,8 @@ class WordBpe:
             cuts = (4 * ends[offsets]).astype(np.int32)
             found.append(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(ids)]))
         if len(self.sizes) > REMEMBERED:
-            # Now rather than later: Spark keeps idle workers, and other jobs need the memory.
             self._forget()
-            pa.default_memory_pool().release_unused()
+            give_back_memory()
         return pa.concat_arrays(found)
 
     def _forget(self) -> None:

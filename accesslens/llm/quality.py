@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.hashing import WORDS_AND_MARKS, mix, ngram_hashes, slices, word_hashes
+from accesslens.llm.tables import give_back_memory
 
 #: Features: hashes of single words and of pairs fall into so many slots.
 SLOT_BITS = 20
@@ -59,10 +60,16 @@ class FollowTheLeader:
         self.n[slots] = n + gradient**2
 
 
-def _scaled(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct slots with their scaled frequencies; the last slot is the constant."""
+def _counted(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct slots and how often each occurs, in the fewest bytes: all examples are kept in memory."""
     found, counts = np.unique(slots, return_counts=True)
-    return np.append(found, 1 << SLOT_BITS), np.append(10 * counts / max(1, len(slots)), 1.0)
+    return found, counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def _scaled(found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct slots with their scaled frequencies; the last slot is the constant."""
+    total = max(1, int(counts.sum(dtype=np.int64)))
+    return np.append(found, 1 << SLOT_BITS), np.append(10 * counts.astype(np.int64) / total, 1.0)
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS, epochs: int = EPOCHS) -> np.ndarray:
@@ -73,17 +80,19 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS, epochs: int = EPOCHS)
     """
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        examples = [
-            (*_scaled(slots), label)
-            for batch in batches
-            for part in slices(batch["text"].tolist())
-            for slots, label in zip(features(batch["text"].tolist()[part]), batch["label"].tolist()[part])
-        ]
+        examples = []
+        for batch in batches:
+            texts, labels = batch.pop("text").tolist(), batch["label"].tolist()
+            for part in slices(texts):
+                examples += [(*_counted(slots), label) for slots, label in zip(features(texts[part]), labels[part])]
         model = FollowTheLeader()
         for epoch in range(epochs):
             for k in np.random.default_rng(epoch).permutation(len(examples)):
-                model.learn(*examples[k])
+                found, counts, label = examples[k]
+                model.learn(*_scaled(found, counts), label)
         yield pd.DataFrame({"weights": [model.weights(slice(None)).astype(np.float32).tobytes()]})
+        examples.clear()
+        give_back_memory()
 
     sample = labelled.orderBy(F.xxhash64("id"), "id", F.xxhash64("text")).limit(rows)
     fitted = sample.coalesce(1).mapInPandas(fit, "weights binary").collect()

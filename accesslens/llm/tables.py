@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from accesslens.sources.storage import new_location
@@ -16,3 +19,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_location(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def give_back_memory() -> None:
+    """Return what a Python worker has freed to the system.
+
+    Spark keeps idle workers, and the next job on the machine needs the memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
