@@ -40,7 +40,7 @@ LONG_LIST = 128
 #: Most frequent n-grams that are known to every task.  They only shape the order.
 COMMON_NGRAMS = 500_000
 #: N-grams that a task counts at once.
-COUNTED_NGRAMS = 8_000_000
+COUNTED_NGRAMS = 4_000_000
 
 
 def jaccard_groups(
