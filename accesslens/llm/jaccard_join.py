@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
 from accesslens.llm.hashing import mix, shingle_sets, slices
-from accesslens.llm.tables import stored
+from accesslens.llm.tables import give_back_memory, stored
 
 #: Rows of a block of the product; a task multiplies two blocks at most.
 BLOCK_ROWS = 1024
@@ -130,16 +130,19 @@ def _common_ngrams(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]
     """
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, size = [], 0
+        seen, size, batch, texts = [], 0, None, None
         for batch in batches:
             texts = batch["text"].tolist()
             for part in slices(texts):
                 seen += shingle_sets(texts[part], words)
                 size += sum(map(len, seen[-len(texts[part]) :]))
                 if size > COUNTED_NGRAMS:
-                    yield _repeats(seen)
-                    seen, size = [], 0
-        yield _repeats(seen)
+                    found, seen, size = _repeats(seen), [], 0
+                    yield found
+        found, seen = _repeats(seen), []
+        yield found
+        del batch, texts, found
+        give_back_memory()
 
     top = (
         rows.select("text")
