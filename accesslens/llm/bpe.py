@@ -30,7 +30,7 @@ REMEMBERED = 300_000
 #: Words that are merged together.
 BATCH_WORDS = 1 << 16
 #: Bytes of text, or of ids, that exist as Python objects at a time.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 #: Characters that str.split() takes for white space and Unicode does not.
 _SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 _SPACES = regex.compile(r"\p{White_Space}+")

@@ -130,7 +130,7 @@ def _common_ngrams(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]
     """
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, size, batch, texts = [], 0, None, None
+        seen, size = [], 0
         for batch in batches:
             texts = batch["text"].tolist()
             for part in slices(texts):
@@ -141,7 +141,7 @@ def _common_ngrams(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]
                     yield found
         found, seen = _repeats(seen), []
         yield found
-        del batch, texts, found
+        batch = texts = found = None
         give_back_memory()
 
     top = (
@@ -198,6 +198,8 @@ def _profiles(
             yield batch.iloc[part][["doc_id", "row_key", "row_hash"]].assign(
                 set_key=pd.array(keys, dtype="Int64"), n_shingles=sizes, rare=rare
             )
+        batch = texts = rare = None
+        give_back_memory()
 
 
 def _ties(profile: DataFrame, percent: int) -> DataFrame:
@@ -265,6 +267,8 @@ def _links(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterato
             if _set_key(ngrams) == key:  # another row may share the id of the wanted one
                 blocks[own != here[1]][key] = ngrams
     yield _forest(*blocks, percent)
+    blocks = None
+    give_back_memory()
 
 
 def _forest(left: dict[int, np.ndarray], right: dict[int, np.ndarray], percent: int) -> pd.DataFrame:
