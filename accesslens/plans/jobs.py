@@ -16,7 +16,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import aggregates as agg
-from accesslens.operators import audience, automation, filters, forecast, navigation, profiling, running, sessions, topk
+from accesslens.operators import (
+    audience,
+    automation,
+    broken_links,
+    caching,
+    filters,
+    forecast,
+    navigation,
+    profiling,
+    running,
+    sessions,
+    topk,
+)
 from accesslens.operators.cleaning import clean_log as _clean
 from accesslens.operators.cleaning import enforce_types
 from accesslens.plans import etl, nightly, reports
@@ -355,6 +367,21 @@ def automated_clients(spark: SparkSession, warehouse: str) -> DataFrame:
     return automation.automated_clients(clean(spark, warehouse))
 
 
+def cache_savings(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What a cache that keeps responses for an hour would save, per URL."""
+    return caching.cache_savings(clean(spark, warehouse))
+
+
+def broken_link_sources(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The pages from which visitors run into missing URLs."""
+    return broken_links.broken_link_sources(clean(spark, warehouse))
+
+
+def redirect_suggestions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The working path most like each path that is always missing."""
+    return broken_links.redirect_suggestions(clean(spark, warehouse))
+
+
 def traffic_forecast(spark: SparkSession, warehouse: str) -> DataFrame:
     """Expected requests of each hour in the week from 24 November 2025 on."""
     return forecast.traffic_forecast(clean(spark, warehouse), dt.datetime(2025, 11, 24))

@@ -14,6 +14,7 @@ from accesslens.operators import aggregates as agg
 from accesslens.operators import (
     audience,
     automation,
+    broken_links,
     cleaning,
     filters,
     navigation,
@@ -57,6 +58,7 @@ CASES = {
     "top_error_rate_hosts": (jobs.top_error_rate_hosts, topk.TOP_ERROR_RATE_HOSTS_SQL, True),
     "top_urls_per_day": (jobs.top_urls_per_day, topk.TOP_URLS_PER_DAY_SQL, False),
     "top_hosts_per_day": (jobs.top_hosts_per_day, topk.TOP_HOSTS_PER_DAY_SQL, False),
+    "broken_link_sources": (jobs.broken_link_sources, broken_links.BROKEN_LINK_SOURCES_SQL, False),
     "status_distribution": (jobs.status_distribution, agg.STATUS_DISTRIBUTION_SQL, True),
     "traffic_by_hour": (jobs.traffic_by_hour, agg.TRAFFIC_BY_HOUR_SQL, True),
     "traffic_by_local_hour": (jobs.traffic_by_local_hour, agg.TRAFFIC_BY_LOCAL_HOUR_SQL, False),
