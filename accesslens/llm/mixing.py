@@ -7,6 +7,10 @@ splitting tree deals the blocks to output shards: every node divides the exact
 block counts of all sources between its halves by a multivariate
 hypergeometric draw, as a full shuffle of all blocks would.  The draws depend
 on the seed and the node alone, so any task can find the shard of any block.
+
+Sources may be as many as documents: their targets and blocks are a table joined
+to the documents.  Beyond a few hundred, neighbouring sources have their blocks
+dealt as one group, in which a keyed permutation mixes them.
 """
 
 from __future__ import annotations
@@ -17,35 +21,75 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesslens.llm.tables import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 BEFORE_GAP = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
-#: The table of sources comes to the driver; more than this many are refused.
-MOST_SOURCES = 100_000
+#: The splitting tree deals the blocks of this many groups of neighbouring sources at most.
+GROUPS = 256
+#: ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
+_ROW_BITS = 33
+
+
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add ``number``: the place of each source by name, from 0, null last."""
+    ordered = sources.orderBy(F.asc_nulls_last("source")).withColumn("id", F.monotonically_increasing_id())
+    ordered = stored(ordered, "mix/sources").withColumn("part", F.shiftright("id", _ROW_BITS))
+    # One row per partition of the sort: few enough to add up in one task.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("part").agg(F.count("*").alias("n"))
+    parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    row = F.col("id").bitwiseAND((1 << _ROW_BITS) - 1)
+    return ordered.join(F.broadcast(parts), "part").withColumn("number", F.col("before") + row).drop("id", "part", "before")
+
+
+def source_targets(sources: DataFrame, weights: Sequence[float], share: float, most_repeats: float) -> DataFrame:
+    """Add ``number`` and ``target`` to a table of ``source`` and ``source_size``, one row per source.
+
+    Sources in order of their names, null last, weigh ``weights``, repeating.  They
+    split ``share`` times all sizes by weight, none above ``most_repeats`` times
+    its own; what a source cannot take is shared again among those below
+    their limit.
+    """
+    numbered = _numbered(sources)
+    turn = F.col("number") % len(weights)
+    weight = F.get(F.array(*(F.lit(float(w)) for w in weights)), turn)
+    limit = F.col("source_size") * float(most_repeats)
+    level, full = 0.0, -1
+    while True:  # the level, words per unit of weight, rises until no further source is full
+        is_full = limit <= weight * level
+        taken = numbered.groupBy(turn.alias("turn")).agg(
+            F.sum("source_size").alias("size"),
+            F.sum(F.when(is_full, F.col("source_size")).otherwise(0)).alias("full_size"),
+            F.count_if(is_full).alias("full"),
+            F.count_if(~is_full).alias("open"),
+        )
+        rows = taken.collect()  # one row per weight
+        open_weight = math.fsum(weights[r.turn] * r.open for r in rows)
+        if full == (full := sum(r.full for r in rows)) or not open_weight:
+            return numbered.withColumn("target", F.least(limit, weight * level) if open_weight else limit)
+        level = (share * sum(r.size for r in rows) - most_repeats * sum(r.full_size for r in rows)) / open_weight
 
 
-def targets(sizes: Sequence[int], weights: Sequence[float], total: float, most_repeats: float) -> list[float]:
-    """Split ``total`` by weight, none above ``most_repeats`` times its size.
+def _permuted(place: int, size: int, key: int) -> int:
+    """Where a random permutation of ``range(size)``, chosen by ``key``, puts ``place``.
 
-    What a source cannot take is shared again, by weight, among those below
-    their limit.
+    A Feistel network permutes the next larger square; places outside the range
+    are followed until they lead back into it.
     """
-    limits = [float(most_repeats * s) for s in sizes]
-    found, open_ = [0.0] * len(sizes), set(range(len(sizes)))
-    while open_:
-        each = total / sum(weights[i] for i in open_)
-        full = {i for i in open_ if weights[i] * each > limits[i]}
-        if not full:
-            for i in open_:
-                found[i] = weights[i] * each
-            break
-        for i in full:
-            found[i] = limits[i]
-        total -= math.fsum(limits[i] for i in full)
-        open_ -= full
-    return found
+    half = max(1, ((size - 1).bit_length() + 1) // 2)
+    low = (1 << half) - 1
+    while True:
+        left, right = place >> half, place & low
+        for turn in range(4):
+            left, right = right, left ^ xxhash.xxh64_intdigest(f"{turn}/{right}", key) & low
+        place = left << half | right
+        if place < size:
+            return place
 
 
 class SplittingTree:
@@ -53,7 +97,8 @@ class SplittingTree:
 
     def __init__(self, quotas: Sequence[int], shards: int, seed: int):
         self.quotas, self.shards, self.seed = np.array(quotas, dtype=np.int64), shards, seed
-        self._left = lru_cache(1 << 16)(self._draw_left)
+        self._left = lru_cache(1 << 12)(self._draw_left)
+        self.shard = lru_cache(1 << 12)(self._find_shard)
 
     def _draw_left(self, low: int, high: int, quotas: bytes) -> np.ndarray:
         counts = np.frombuffer(quotas, dtype=np.int64)
@@ -62,11 +107,9 @@ class SplittingTree:
         here = total * middle // self.shards - total * low // self.shards
         return np.random.default_rng([self.seed, low, high]).multivariate_hypergeometric(counts, here)
 
-    def shard(self, source: int, block: int) -> int:
+    def _find_shard(self, source: int, block: int) -> int:
         """The shard of a block: down the tree, by the block's rank in its source's permutation."""
-        quota = int(self.quotas[source])
-        step = next(s for s in range(int(0.618 * quota) + 1, 2 * quota + 2) if math.gcd(s, quota) == 1)
-        rank = (block * step + self.seed) % quota
+        rank = _permuted(block, int(self.quotas[source]), self.seed + source)
         low, high, quotas = 0, self.shards, self.quotas
         while high - low > 1:
             left = self._left(low, high, quotas.tobytes())
@@ -107,40 +150,38 @@ def mix_sources(
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), id_col, text_col).alias("place"),
     )
-    sources = (
-        rows.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .orderBy(F.asc_nulls_last("source"))
-        .limit(MOST_SOURCES + 1)
-        .collect()
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = source_targets(sizes, weights, share, most_repeats)
+    many = max(1, sources.count())
+    groups = min(many, GROUPS)
+    before = Window.partitionBy("group").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    plan = (
+        sources.withColumn("quota", F.rint("target").cast("long"))
+        .withColumn("blocks", F.ceil(F.col("quota") / block_words))
+        .withColumn("group", F.floor(F.col("number") * groups / many).cast("int"))
+        .withColumn("first_block", F.coalesce(F.sum("blocks").over(before), F.lit(0)))
+        .withColumnRenamed("source", "name")
     )
-    if len(sources) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    sizes = [r.source_size for r in sources]
-    wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), most_repeats)
-    words = [round(t) for t in wanted]
-    quotas = [-(-w // block_words) for w in words]
+    quotas = [0] * groups
+    for group in plan.groupBy("group").agg(F.sum("blocks").alias("blocks")).collect():
+        quotas[group["group"]] = group.blocks
     shards = max(1, -(-sum(quotas) // shard_blocks))
-    plan = docs.sparkSession.createDataFrame(
-        [(i, r.source, r.source_size, t, w) for i, (r, t, w) in enumerate(zip(sources, wanted, words))],
-        "number int, name string, source_size long, target double, quota long",
-    )
-    placed = _line(rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))))
+    placed = _line(rows.join(plan, F.col("source").eqNullSafe(F.col("name"))))
 
     trees: list[SplittingTree] = []
 
     @F.pandas_udf("int")
-    def shard(number: pd.Series, block: pd.Series) -> pd.Series:
+    def shard(group: pd.Series, block: pd.Series) -> pd.Series:
         if not trees:
             trees.append(SplittingTree(quotas, shards, seed))
-        return pd.Series([trees[0].shard(s, b) if b >= 0 else -1 for s, b in zip(number, block)], dtype="int32")
+        return pd.Series([trees[0].shard(s, b) if b >= 0 else -1 for s, b in zip(group, block)], dtype="int32")
 
     columns = []
     for turn in range(most_repeats):
         at = F.col("start") + turn * F.col("source_size")
         left = F.greatest(F.lit(0), F.least("size", F.col("quota") - at))
         placed = placed.withColumn(f"words{turn}", left).withColumn(
-            f"shard{turn}", shard("number", F.when(left > 0, F.floor(at / block_words)).otherwise(-1))
+            f"shard{turn}", shard("group", F.when(left > 0, F.col("first_block") + F.floor(at / block_words)).otherwise(-1))
         )
         columns.append(F.struct(F.col(f"words{turn}").alias("words"), F.col(f"shard{turn}").alias("shard")))
     return placed.select(

@@ -104,7 +104,31 @@ def test_mix_meets_its_targets(docs, no_docs):
     words = mixed.select(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0]
     assert mixed.columns == docs.columns and words == sum(r.taken for r in rows)
     assert mixing.mix_sources(no_docs).count() == 0
-    assert mixing.targets([10, 100, 100], [3, 1, 2], 120, 2) == [20.0, pytest.approx(100 / 3), pytest.approx(200 / 3)]
+
+
+def test_targets_share_again_what_a_source_cannot_take(spark):
+    sources = spark.createDataFrame([("b", 100), ("a", 10), (None, 100)], "source string, source_size long")
+    rows = mixing.source_targets(sources, [3, 1, 2], 120 / 210, 2).orderBy("number").collect()
+    assert [(r.source, r.target) for r in rows] == [("a", 20.0), ("b", pytest.approx(100 / 3)), (None, pytest.approx(200 / 3))]
+    empty = sources.withColumn("source_size", F.lit(0).cast("long"))
+    assert {r.target for r in mixing.source_targets(empty, [3, 1, 2], 1.5, 2).collect()} == {0.0}
+
+
+def test_a_mix_of_very_many_sources_meets_its_targets(spark):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "concat('site', id) AS source", "repeat('w ', int(id % 5)) AS text")
+    mixed = mixing.mix_sources(docs, block_words=50).select("row.source", "size", "target", "taken", "pieces").cache()
+    assert mixed.count() == 120_000
+    assert mixed.where("taken > 2 * size OR abs(taken - target) > 0.5").count() == 0
+    total, wanted = mixed.agg(F.sum("target"), 1.5 * F.sum("size")).first()
+    assert total == pytest.approx(wanted)
+    assert mixed.select(F.explode("pieces.shard")).distinct().count() > 100
+
+
+def test_permutations_reach_every_place_once():
+    for size in (1, 2, 3, 64, 1000):
+        orders = [[mixing._permuted(i, size, key) for i in range(size)] for key in (1, 2)]
+        assert all(sorted(order) == list(range(size)) for order in orders)
+    assert orders[0] != orders[1]
 
 
 def test_splitting_tree_deals_every_block_once():
