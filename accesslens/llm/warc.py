@@ -1,7 +1,7 @@
 """Web pages written as WARC archives, and read back.
 
-Records are range-sorted, so the same table always gives the same files.  Each
-writer fills files up to a compressed size under temporary names and gives
+Records are range-sorted between bounds that follow from the table alone, so the
+same table always gives the same files.  Each writer fills files up to a compressed size under temporary names and gives
 them their final names when they are complete.  A manifest, written by Spark
 once all tasks have succeeded, lists the files that count; readers start from
 it, so what a lost or repeated task leaves behind is never read.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import json
 import uuid
 import zlib
 from base64 import b32encode
@@ -20,11 +21,16 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 FILE_BYTES = 64 << 20
+#: A writer gets about this much payload, and more where that would take too many writers.
+WRITER_BYTES = 16 << 20
+MOST_WRITERS = 10_000
+#: Places sampled to find where a writer's range ends.
+SAMPLES = 20
 #: Crawl time is not among a page's columns, and the clock would change reruns.
 DATE = "1970-01-01T00:00:00Z"
 RECORDS = pa.schema(
@@ -38,6 +44,7 @@ RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+_PLACES = "array<struct<last: boolean, id: bigint, digest: string>>"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -113,6 +120,28 @@ class _Shard:
             self.store.delete_file(self.temporary)
 
 
+def _writers(rows: DataFrame) -> tuple[int, Column]:
+    """How many writers the rows need, and the number of each row's writer, in order of page and digest.
+
+    The ranges are bounded by rows that a hash chooses, so they are the same for
+    every write of a table, whatever its partitions.
+    """
+    size = rows.agg(F.count("*").alias("n"), F.sum("payload_bytes").alias("bytes")).first()
+    writers = min(MOST_WRITERS, (size.bytes or 0) // WRITER_BYTES + 1)
+    place = F.struct(
+        F.col("page_id").isNull().alias("last"), F.coalesce("page_id", F.lit(0)).alias("id"), F.col("digest").alias("digest")
+    )
+    chosen = F.pmod(F.xxhash64("page_id", "digest"), F.lit(max(1, size.n // (SAMPLES * writers)))) == 0
+    sample = sorted(tuple(r.place) for r in rows.where(chosen).select(place.alias("place")).distinct().collect())
+    ends = [sample[len(sample) * k // writers] for k in range(1, writers)] if sample else []
+    bounds = F.from_json(F.lit(json.dumps([dict(zip(("last", "id", "digest"), e)) for e in ends])), _PLACES)
+    # A binary search: the steps halve, and each is taken if the bound there is not above the row.
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(writers.bit_length()))))
+    return writers, F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= place, at + step).otherwise(at)
+    )
+
+
 def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes: int = FILE_BYTES) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) under ``path``, a new folder.
 
@@ -125,6 +154,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes:
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha1("payload"), "payload_bytes": F.octet_length("payload").cast("long")})
+    writers, writer = _writers(rows)
     # Rows without payload mark the revisits.  They sort before the pages that they
     # mark, so whole pages are shuffled once and never joined.
     ids = rows.where(F.col("payload_bytes") >= least_bytes).select("page_id", "digest")
@@ -153,7 +183,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes:
     store, folder = _storage(path)
     store.create_dir(folder, recursive=True)
     (
-        rows.repartitionByRange(F.asc_nulls_last("page_id"), "digest")
+        rows.repartitionById(writers, writer)
         .sortWithinPartitions(F.asc_nulls_last("page_id"), "digest", F.asc_nulls_first("payload_bytes"), "url")
         .mapInArrow(write, "file string, records long, bytes long")
         .write.json(f"{path}/manifest")

@@ -106,6 +106,18 @@ def test_mix_meets_its_targets(docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_an_archive_is_the_same_however_its_pages_are_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "WRITER_BYTES", 2_000)
+    rows = [(i if i % 50 else None, f"http://site.example/{i}", f"page {i % 170} " * (i % 9)) for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    archives = []
+    for name, stored in (("a", pages.repartition(7)), ("b", pages.orderBy("url").coalesce(2))):
+        warc.write_archive(stored, str(tmp_path / name))
+        archives.append({f.name: f.read_bytes() for f in (tmp_path / name).glob("*.warc.gz")})
+        assert warc.read_archive(spark, str(tmp_path / name)).count() == 400
+    assert archives[0] == archives[1] and len(archives[0]) > 5
+
+
 def test_targets_share_again_what_a_source_cannot_take(spark):
     sources = spark.createDataFrame([("b", 100), ("a", 10), (None, 100)], "source string, source_size long")
     rows = mixing.source_targets(sources, [3, 1, 2], 120 / 210, 2).orderBy("number").collect()
