@@ -29,6 +29,8 @@ from accesslens.llm.tables import give_back_memory
 REMEMBERED = 300_000
 #: Words that are merged together.
 BATCH_WORDS = 1 << 16
+#: Bytes of text whose new words are found and merged together.
+LEARNT_BYTES = 4 << 20
 #: Bytes of text, or of ids, that exist as Python objects at a time.
 SLICE_BYTES = 1 << 20
 #: Characters that str.split() takes for white space and Unicode does not.
@@ -148,8 +150,14 @@ class WordBpe:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each whole text, packed as unsigned 32-bit integers; none for null.
 
-        Texts become rows of piece numbers first, so that the new words of all of
-        them are merged together.  Few texts at a time exist as Python objects.
+        What a worker holds depends on the texts encoded together, not on the length of ``texts``.
+        """
+        return pa.concat_arrays([pa.array([], pa.binary()), *chain.from_iterable(map(self._encode_part, _parts(texts, LEARNT_BYTES)))])
+
+    def _encode_part(self, texts: pa.Array) -> list[pa.Array]:
+        """Texts become rows of piece numbers first, so that the new words of all of them are merged together.
+
+        Few texts at a time exist as Python objects.
         """
         rows = []
         for part in _parts(texts, SLICE_BYTES):
@@ -157,7 +165,7 @@ class WordBpe:
             coded = pieces.flatten().dictionary_encode()
             rows.append((self._number(coded.dictionary.to_pylist())[coded.indices.to_numpy()], pieces.offsets.to_numpy()))
         self._learn()
-        found = [pa.array([], pa.binary())]
+        found = []
         for numbers, offsets in rows:
             ids, ends = self._laid_out(numbers)
             cuts = (4 * ends[offsets]).astype(np.int32)
@@ -165,7 +173,7 @@ class WordBpe:
         if len(self.sizes) > REMEMBERED:
             self._forget()
             give_back_memory()
-        return pa.concat_arrays(found)
+        return found
 
     def _forget(self) -> None:
         """Know no pieces but the special tokens, which are written with a space before them."""
