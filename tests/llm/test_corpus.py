@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from accesslens.llm import bpe, chat, exact_dedup, fingerprints, jaccard_join, line_dedup, mixing, quality, secrets, warc
+from accesslens.llm import bpe, chat, exact_dedup, fingerprints, jaccard_join, line_dedup, mixing, quality, queries, secrets, warc
 from accesslens.sources.storage import new_location
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -295,6 +295,16 @@ def test_secrets_are_found_where_they_stand(spark):
     assert found[2].known == "" and found[3].known == "" and found[3].random == []
 
 
+def test_secrets_are_counted_by_kind_wherever_they_stand(spark, tmp_path):
+    # Made-up credentials.
+    hexadecimal, access = "0a" * 13, "AKIA" + "B7" * 9
+    texts = [hexadecimal, f"{hexadecimal} {access} {access}", f"token = {hexadecimal}", f"{access} secret=abcdef", None]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.secret_scan(spark, str(tmp_path)).select("doc_id", "n_assign", "n_access", "n_hex").collect()
+    assert sorted(map(tuple, rows)) == [(0, 0, 0, 1), (1, 0, 2, 1), (2, 1, 0, 1), (3, 1, 1, 0), (4, 0, 0, 0)]
+
+
 def test_very_long_strings_are_scanned_in_time_and_empty_tables_too(spark):
     # A made-up string, far longer than any secret.
     text = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz_", k=200_000))
