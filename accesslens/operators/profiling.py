@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import lenient_int, percent
 from accesslens.operators.cleaning import has_required
+from accesslens.operators.copies import repeated_rows
 from accesslens.schema import INDEX_COLUMN, SIZE_SENTINEL
 
 # Number text for the mean and deviation, after trimming spaces: a sign,
@@ -125,10 +126,10 @@ def loss_metrics(counts: DataFrame) -> DataFrame:
 def duplicate_rows_report(raw: DataFrame) -> DataFrame:
     """Raw rows delivered more than once, identical in every column, with ``copies``.
 
-    One scan and one shuffle; the map-side partial count collapses copies, so
-    a row delivered very often stays small.  NULL equals NULL.
+    A row delivered very often stays small, as copies are counted where they
+    are read.  NULL equals NULL.
     """
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
+    return repeated_rows(raw)
 
 
 def preview_raw_log(raw: DataFrame, k: int = 10) -> DataFrame:
