@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import is_error
 from accesslens.operators.cleaning import add_datetime, has_required, parse_bytes, parse_status, rejected_rows
+from accesslens.operators.copies import different_rows
 from accesslens.schema import INDEX_COLUMN, RAW_FIELDS, RAW_SCHEMA
 from accesslens.sources.catalog import (
     BATCH_COLUMN,
@@ -63,7 +64,7 @@ def load_delivery(raw: DataFrame, table: str, batch_id: str, tz: str = "UTC") ->
     fields = [INDEX_COLUMN, *RAW_FIELDS] if indexed else list(RAW_FIELDS)
 
     def once(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")) if indexed else rows.withColumn("copies", F.lit(1))
+        return different_rows(rows) if indexed else rows.withColumn("copies", F.lit(1))
 
     complete = once(raw.select(*fields).where(has_required()))
     clean = complete.transform(parse_status).transform(parse_bytes).transform(add_datetime, tz)

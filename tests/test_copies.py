@@ -25,3 +25,10 @@ def test_only_rows_with_a_repeated_hash_are_grouped_whole(spark):
     found = duplicate_rows_report(spark.createDataFrame(ROWS, "_c0 string, host string, url string"))
     text = found._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" in text[text.index("partial_count") :]
+
+
+def test_rows_without_copies_are_not_shuffled(spark):
+    found = copies.different_rows(spark.createDataFrame(ROWS, "_c0 string, host string, url string"))
+    text = found._jdf.queryExecution().executedPlan().toString()
+    single = text[text.index("Union") : text.index("HashAggregate")]
+    assert "LeftAnti" in single and "Exchange hashpartitioning" not in single
