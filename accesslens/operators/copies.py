@@ -28,11 +28,6 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return single, hashed.join(repeated, "_hash", "left_semi").groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
-def repeated_rows(rows: DataFrame) -> DataFrame:
-    """The different rows that occur at least twice, with ``copies``.  NULL equals NULL."""
-    return _split(rows)[1].where("copies >= 2")
-
-
 def different_rows(rows: DataFrame) -> DataFrame:
     """Every different row once, with ``copies``.  NULL equals NULL."""
     single, counted = _split(rows)
