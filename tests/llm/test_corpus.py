@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from accesslens.llm import bpe, chat, exact_dedup, fingerprints, jaccard_join, line_dedup, mixing, quality, queries, secrets, warc
+from accesslens.llm.tables import stored
 from accesslens.sources.storage import new_location
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -252,6 +253,25 @@ def test_copies_of_a_line_are_signed_once(spark, monkeypatch):
     assert signed == [1]
 
 
+def test_only_lines_that_may_be_similar_are_stored(spark, monkeypatch):
+    texts = []
+
+    def counted(df, name):
+        found = stored(df, name)
+        texts.extend(r.line for r in found.select("line").collect()) if "line" in df.columns else None
+        return found
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    # Made-up lines: two alike, the others of random letters.
+    rnd = random.Random(3)
+    common = "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=400))
+    alike = [common + "x", common + "y"]
+    lines = [*alike, *("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(30))]
+    df = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.line_duplicates(df).collect() if r.dropped] == [1]
+    assert sorted(texts) == sorted(alike)
+
+
 def test_similar_lines_are_found_among_many_variants(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK_SHINGLES", 4000)
     rnd = random.Random(8)
