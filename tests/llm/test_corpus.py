@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from accesslens.llm import bpe, chat, exact_dedup, fingerprints, jaccard_join, line_dedup, mixing, quality, queries, secrets, warc
+from accesslens.llm import bpe, chat, exact_dedup, fingerprints, hashing, jaccard_join, line_dedup, mixing, quality, queries, secrets, warc
 from accesslens.llm.tables import stored
 from accesslens.sources.storage import new_location
 
@@ -350,3 +351,14 @@ def test_random_letters_are_secrets_without_a_digit(spark):
     df = spark.createDataFrame([(f"use {secret[0]} for {plain[0]}",)], "text string")
     found = secrets.secret_spans(df, secrets.train(labelled)).first()
     assert [(s.start, s.end) for s in found.random] == [(4, 20)]
+
+
+def test_scoring_holds_few_texts_at_a_time(monkeypatch):
+    monkeypatch.setattr(hashing, "SLICE_CHARS", 1 << 14)
+    texts, weights = pa.array([f"{i} some words " * 300 for i in range(3000)]), np.zeros((1 << quality.SLOT_BITS) + 1, np.float32)
+    quality.scores(texts[:20], weights)
+    tracemalloc.start()
+    assert len(quality.scores(texts, weights)) == 3000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < texts.nbytes / 4
