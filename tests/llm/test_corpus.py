@@ -362,3 +362,15 @@ def test_scoring_holds_few_texts_at_a_time(monkeypatch):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < texts.nbytes / 4
+
+
+def test_a_word_is_looked_up_once_for_texts_encoded_together(monkeypatch):
+    monkeypatch.setattr(bpe, "SLICE_BYTES", 64)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = bpe.WordBpe(file.read())
+    looked_up, number = [], tokenizer._number
+    monkeypatch.setattr(tokenizer, "_learn", lambda learn=tokenizer._learn: (looked_up.append(None), learn()))
+    monkeypatch.setattr(tokenizer, "_number", lambda pieces: (looked_up.extend(pieces), number(pieces))[1])
+    ids = tokenizer.encode(pa.array(["one two three", None, "", "three two one"] * 40)).to_pylist()
+    assert len({*ids[::4]}) == len({*ids[3::4]}) == 1 and ids[0] != ids[3] and not ids[1] and not ids[2]
+    assert sorted(looked_up[: looked_up.index(None)]) == ["", "one", "three", "two"]
