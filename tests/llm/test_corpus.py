@@ -374,3 +374,15 @@ def test_a_word_is_looked_up_once_for_texts_encoded_together(monkeypatch):
     ids = tokenizer.encode(pa.array(["one two three", None, "", "three two one"] * 40)).to_pylist()
     assert len({*ids[::4]}) == len({*ids[3::4]}) == 1 and ids[0] != ids[3] and not ids[1] and not ids[2]
     assert sorted(looked_up[: looked_up.index(None)]) == ["", "one", "three", "two"]
+
+
+def test_remembered_words_take_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = bpe.WordBpe(file.read())
+    words = [f"{i:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(100_000, 140_000)]
+    tracemalloc.start()
+    ids = tokenizer.encode(pa.array([" ".join(words)]))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert tokenizer.decode(ids)[0].as_py().replace("</w>", "").replace(" ", "") == "".join(words)
+    assert held < 50 * len(words)
