@@ -127,27 +127,29 @@ def _refreshed(spark: SparkSession, table: str, attempt: str, last: str | None)
     """The summary after an attempt: its days counted anew, the others as of the last load."""
     name = f"{table}__host_days"
     new = _of(spark, name, attempt)
+    if last is None:
+        return _per_day(new)
     days = new.select(F.col("log_date").alias("new_date")).distinct()
     same_day = F.col("log_date").eqNullSafe(F.col("new_date"))
-    earlier = committed_rows(spark, table, name).join(days, same_day, "left_semi")
-    counted = (
-        earlier.union(new)
-        .groupBy("log_date", "host")
-        .agg(*(F.sum(c).alias(c) for c in ("requests", "errors", "total_bytes")))
-        .groupBy("log_date")
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.sum("errors").alias("errors"),
-            F.sum("total_bytes").try_cast("bigint").alias("total_bytes"),
-            F.count("*").alias("distinct_hosts"),
-        )
-    )
-    if last is None:
-        return counted
+    # The attempt is not committed yet; saying so spares a scan of its rows.
+    others = committed_rows(spark, table, name).where(F.col(BATCH_COLUMN) != attempt)
+    earlier = others.join(days, same_day, "left_semi")
+    host_days = earlier.union(new).groupBy("log_date", "host")
+    counted = _per_day(host_days.agg(*(F.sum(c).alias(c) for c in ("requests", "errors", "total_bytes"))))
     kept = _of(spark, f"{table}__daily", last).drop(BATCH_COLUMN)
     return counted.union(kept.join(days, same_day, "left_anti"))
 
 
+def _per_day(host_days: DataFrame) -> DataFrame:
+    """The summary of days from one row per day and host."""
+    return host_days.groupBy("log_date").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
+        F.sum("total_bytes").try_cast("bigint").alias("total_bytes"),
+        F.count("*").alias("distinct_hosts"),
+    )
+
+
 def daily_summary(spark: SparkSession, table: str) -> DataFrame:
     """The daily summary of the whole request table as of its last load.
 

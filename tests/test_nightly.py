@@ -154,3 +154,20 @@ def test_broken_rows_keep_nulls_and_count_repeats(spark, tables):
     aside = [tuple(r)[:-1] for r in nightly.quarantined_rows(spark, name).collect()]
     assert sorted(aside, key=str) == sorted([(*rows[0], ["host", "url", "response"]), (*rows[3], ["url"]), (*rows[5], ["url"])], key=str)
     assert _state(spark, name)[3] == [(1, "night-1", 6, 3, 3, 0)]
+
+
+def test_the_summary_reads_the_new_totals_once_on_each_side(spark, tables, monkeypatch):
+    name, path = tables
+    real, plans = nightly.append_attempt, []
+
+    def append(rows, to, *args):
+        if to == f"{name}__daily":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return real(rows, to, *args)
+
+    monkeypatch.setattr(nightly, "append_attempt", append)
+    nightly.load_delivery(_first(spark), name, "night-1")
+    nightly.load_delivery(_second(spark), name, "night-2")
+    first, second = plans
+    assert first.count("FileScan") == 1 and "Join" not in first
+    assert any("PartitionFilters" in line and "NOT (load_batch" in line for line in second.splitlines())
