op2_token_round_trip: learn common words once and look new ones up less

Symptom: encoding text took 939 Python CPU seconds a GB, most of it for words that had been encoded before.
Evidence: on 50 MB of text 922,460 words were merged, many of them again because a full memory of words was emptied entirely; each round of new words also hashed all remembered words four times.
Fix: a full memory keeps words that the latest texts used, and new words are entered by their known places, which leaves two lookups of four.
Effect: at 0.6 GB of input CPU 764 -> 607 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 61 -> 47 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6451 -> 5006 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 153 -> 119 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 280 -> 223 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
 from heapq import heappop, heappush
 from itertools import chain
@@ -174,7 +174,7 @@ class WordBpe:
             cuts = (4 * ends[offsets]).astype(np.int32)
             found.append(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(ids)]))
         if len(self.sizes) > REMEMBERED:
-            self._forget()
+            self._keep(np.unique(every)[: REMEMBERED // 4])
         del every
         give_back_memory()
         return found
@@ -185,9 +185,17 @@ class WordBpe:
         self.ids = np.array([*self.special.values()], np.uint32)
         self.starts, self.sizes = np.arange(len(self.ids)), np.ones(len(self.ids), np.int64)
 
+    def _keep(self, numbers: np.ndarray) -> None:
+        """Forget all pieces but the special tokens and those with ``numbers``; common words soon come again."""
+        numbers = np.union1d(np.arange(len(self.special)), numbers)
+        self.ids, ends = self._laid_out(numbers)
+        self.pieces = self.pieces.take(pa.array(numbers))
+        self.starts, self.sizes = ends[:-1], np.diff(ends)
+
     def _number(self, pieces: list[str]) -> np.ndarray:
         """The place of each piece in ``self.pieces``, to which new ones are added.
 
+        Each call hashes all of ``self.pieces``, so it is for many pieces at once.
         An Arrow array takes a fraction of the memory of as many Python strings.
         """
         coded = pa.array(pieces, pa.string()).dictionary_encode()
@@ -206,20 +214,22 @@ class WordBpe:
     def _learn(self) -> None:
         """Find the ids of all pieces numbered since the last time, and of the words in them."""
         known = len(self.sizes)
-        pieces = _strings(self.pieces[known:])
-        cut = {p: ws for p in pieces if not p.isalpha() and (ws := self.word.findall(p)) != [p]}
+        new = enumerate(_strings(self.pieces[known:]), known)
+        cut = {i: ws for i, p in new if not p.isalpha() and (ws := self.word.findall(p)) != [p]}
         parts = self._number([*chain.from_iterable(cut.values())])
-        self._add([p for p in _strings(self.pieces[known:]) if p not in cut], self.encode_words)
-        self._add([*cut], lambda _: self._joined(parts, [*map(len, cut.values())]))
-
-    def _joined(self, parts: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.fromiter(map(len, cut.values()), np.int64, len(cut))
+        cut = np.fromiter(cut, np.int64, len(cut))
+        self.starts, self.sizes = (np.append(a, np.zeros(len(self.pieces) - known, np.int64)) for a in (self.starts, self.sizes))
+        words = np.setdiff1d(np.arange(known, len(self.pieces)), cut)
+        self._add(words, *self.encode_words(_strings(self.pieces.take(pa.array(words)))))
+        self._add(cut, *self._joined(parts, lengths))
+
+    def _joined(self, parts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ids, ends = self._laid_out(parts)
-        return ids, np.diff(ends[np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))])
+        return ids, np.diff(ends[np.concatenate(([0], np.cumsum(lengths)))])
 
-    def _add(self, pieces: list[str], encode: Callable) -> None:
-        ids, sizes = encode(pieces)
-        numbers, more = self._number(pieces), len(self.pieces) - len(self.sizes)
-        self.starts, self.sizes = (np.append(a, np.zeros(more, np.int64)) for a in (self.starts, self.sizes))
+    def _add(self, numbers: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Note the ids, laid end to end, of numbered pieces."""
         self.starts[numbers], self.sizes[numbers] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
         self.ids = np.append(self.ids, ids)
 

@@ -376,6 +376,20 @@ def test_a_word_is_looked_up_once_for_texts_encoded_together(monkeypatch):
     assert sorted(looked_up[: looked_up.index(None)]) == ["", "one", "three", "two"]
 
 
+def test_common_words_stay_known_when_others_are_forgotten(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        description = file.read()
+    texts = [pa.array([f"one two, {a}{b} <|endoftext|>two", None, "", f"{b}{a}. one"]) for a in "abcdef" for b in "uvwxyz"]
+    expected = [bpe.WordBpe(description).encode(t).to_pylist() for t in texts[:6]]
+    monkeypatch.setattr(bpe, "REMEMBERED", 12)
+    tokenizer, learnt = bpe.WordBpe(description), []
+    encode = tokenizer.encode_words
+    monkeypatch.setattr(tokenizer, "encode_words", lambda words: (learnt.extend(words), encode(words))[1])
+    found = [tokenizer.encode(t).to_pylist() for t in texts]
+    assert found[:6] == expected
+    assert learnt.count("one") == 1 and len(tokenizer.pieces) == len(tokenizer.sizes) <= 12
+
+
 def test_remembered_words_take_little_memory():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = bpe.WordBpe(file.read())
